@@ -139,3 +139,39 @@ def order_statistics(
             F.col("lo_value") + frac * (F.col("hi_value") - F.col("lo_value"))
         ),
     )
+
+
+def smallest_per_group(
+    df: DataFrame,
+    by: list[str],
+    order: str,
+    tie: str,
+    k: Column,
+    n_ranges: int = DEFAULT_RANGES,
+) -> DataFrame:
+    """Exactly ``k`` rows per group with the smallest (``order``, ``tie``), or all rows if fewer.
+
+    ``k`` is a Column over the group keys (e.g. a literal). Exact and
+    scalable: counts per (group, order value) get range-split running totals,
+    which locate each group's cut-off value; rows strictly below it are all
+    kept, and only the rows tied at the cut-off are ranked by ``tie``.
+    """
+    keyed = not by
+    if keyed:
+        df, by = df.withColumn("_g", F.lit(0)), ["_g"]
+    counts = df.groupBy(*by, order).agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_totals(counts, by, order, ["n"], n_ranges).withColumn("_k", k)
+    first_cut = F.min_by(
+        F.struct(F.col(order).alias("_cut"), (F.col("_k") - F.col("cum_n") + F.col("n")).alias("_need")),
+        F.col(order),
+    )
+    cut = ranked.where(F.col("cum_n") >= F.col("_k")).groupBy(*by).agg(first_cut.alias("c"))
+    cut = cut.select(*by, "c._cut", "c._need")
+    # One row per group: far smaller than the rows it tags.
+    tagged = df.join(F.broadcast(cut), by, "left")
+    below = tagged.where(F.col("_cut").isNull() | (F.col(order) < F.col("_cut")))
+    at = tagged.where(F.col(order) == F.col("_cut"))
+    tie_rank = F.row_number().over(Window.partitionBy(*by, order).orderBy(tie))
+    at = at.withColumn("_r", tie_rank).where(F.col("_r") <= F.col("_need")).drop("_r")
+    out = below.unionByName(at).drop("_cut", "_need")
+    return out.drop("_g") if keyed else out

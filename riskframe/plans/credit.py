@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe import fitted
 from riskframe.functions.hashing import hash_split
 from riskframe.operators import binning, logistic, metrics, scorecard
 from riskframe.operators.ordered import order_statistics
@@ -207,6 +208,11 @@ class CreditModelling:
         return metrics.quantile_band_edges(self.train_scores, "score") + [None]
 
 
+def modelling(spark: SparkSession, base_dir: str) -> CreditModelling:
+    """The scorecard chain for one tables folder, shared by every report in the session."""
+    return fitted.remember(spark, ("credit", base_dir), lambda: CreditModelling(spark, base_dir))
+
+
 # ---------------------------------------------------------------------------
 # Preparation
 # ---------------------------------------------------------------------------
@@ -247,7 +253,7 @@ def bucketize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def woe_prebin_quantile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Start bins of features with over ten distinct training values."""
-    start = CreditModelling(spark, base_dir).start_bins
+    start = modelling(spark, base_dir).start_bins
     return start.where(F.col("kind") == "quantile").select(
         "variable", "bin", "upper", F.col("total").alias("n")
     )
@@ -255,7 +261,7 @@ def woe_prebin_quantile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def woe_prebin_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
     """Start bins of features with at most ten distinct training values."""
-    start = CreditModelling(spark, base_dir).start_bins
+    start = modelling(spark, base_dir).start_bins
     return start.where(F.col("kind") == "distinct").select(
         "variable", "bin", F.col("upper").alias("value"), F.col("total").alias("n")
     )
@@ -263,14 +269,14 @@ def woe_prebin_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def woe_prebin_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate decile start bins in two passes, for very large inputs."""
-    m = CreditModelling(spark, base_dir)
+    m = modelling(spark, base_dir)
     long = binning.long_features(m.train, ["app_id"], CREDIT_FEATURES)
     return binning.approx_start_bins(long)
 
 
 def woe_bin_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts, bad rate, share, WOE and IV of every start bin."""
-    start = CreditModelling(spark, base_dir).start_bins
+    start = modelling(spark, base_dir).start_bins
     stats = binning.with_woe(start.select("variable", "bin", "min", "max", "total", "num_bad"))
     return stats.select(
         "variable", "bin", "min", "max", "total", "num_bad", "bad_rate", "group_rate", "woe", "iv", "iv_sum"
@@ -279,33 +285,33 @@ def woe_bin_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def woe_monotonic_bins(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bins merged until WOE is monotonic."""
-    return CreditModelling(spark, base_dir).merged(False, None)
+    return modelling(spark, base_dir).merged(False, None)
 
 
 def woe_u_shape_bins(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bins merged until WOE is monotonic or turns once."""
-    return CreditModelling(spark, base_dir).merged(True, None)
+    return modelling(spark, base_dir).merged(True, None)
 
 
 def woe_min_share_bins(spark: SparkSession, base_dir: str) -> DataFrame:
     """U-allowed bins, then small bins merged until each holds 5% of rows."""
-    return CreditModelling(spark, base_dir).merged(True, 0.05)
+    return modelling(spark, base_dir).merged(True, 0.05)
 
 
 def woe_bin_ks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Signed cumulative good-minus-bad share and label of each final bin."""
-    return binning.bin_ks(CreditModelling(spark, base_dir).final_bins)
+    return binning.bin_ks(modelling(spark, base_dir).final_bins)
 
 
 def woe_screen(spark: SparkSession, base_dir: str) -> DataFrame:
     """Features with at least three bins and IV >= 0.02, ranked by IV."""
-    m = CreditModelling(spark, base_dir)
+    m = modelling(spark, base_dir)
     return binning.screen(m.final_bins, m.params.min_bins, m.params.min_iv)
 
 
 def iv_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """IV, largest |KS|, bin count and distribution of each kept feature."""
-    m = CreditModelling(spark, base_dir)
+    m = modelling(spark, base_dir)
     kept = spark.createDataFrame(m.screen_pd[["variable", "iv", "n_bins"]])
     ks = binning.bin_ks(m.final_bins).groupBy("variable").agg(F.max(F.abs("ks")).alias("ks"))
     values = m.values.join(kept.select("variable"), "variable", "left_semi")
@@ -347,19 +353,19 @@ def _long_woe(m: CreditModelling, df: DataFrame, key: str) -> DataFrame:
 
 def range_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """WOE of the training bin each score request value falls in, else -999."""
-    m = CreditModelling(spark, base_dir)
+    m = modelling(spark, base_dir)
     return _long_woe(m, m.requests, "request_id")
 
 
 def woe_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """WOE of each kept feature for every distinct application."""
-    m = CreditModelling(spark, base_dir)
+    m = modelling(spark, base_dir)
     return _long_woe(m, m.apps, "app_id")
 
 
 def bin_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Interval text of each kept feature's bin for every distinct application."""
-    m = CreditModelling(spark, base_dir)
+    m = modelling(spark, base_dir)
     bins = scorecard.interval_text(m.kept_bins_pd)
     cols = {f: scorecard.bin_lookup(f, scorecard.bins_of(bins, f), "bin_range", "unmatched") for f in m.kept}
     wide = m.apps.select("app_id", *[cols[f].alias(f) for f in m.kept])
@@ -373,7 +379,7 @@ def bin_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def variable_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kept features after the deny list (dependents) and the allow list."""
-    m = CreditModelling(spark, base_dir)
+    m = modelling(spark, base_dir)
     ranks = dict(zip(m.screen_pd["variable"], m.screen_pd["rank"]))
     rows = [(v, int(ranks[v])) for v in m.filtered]
     return spark.createDataFrame(rows, "variable string, rank int")
@@ -381,13 +387,13 @@ def variable_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def corr_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of the training WOE columns, every ordered pair."""
-    m = CreditModelling(spark, base_dir)
+    m = modelling(spark, base_dir)
     return pearson_matrix(m.train_woe, m.filtered)
 
 
 def corr_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Features in IV order, kept unless |corr| > 0.7 with an earlier kept one."""
-    m = CreditModelling(spark, base_dir)
+    m = modelling(spark, base_dir)
     return spark.createDataFrame(m.corr_visit, "variable string, kept boolean")
 
 
@@ -396,37 +402,37 @@ _TERM_SCHEMA = "term string, coef double, std_err double, z double, p_value doub
 
 def logit_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logistic regression on the correlation-filtered WOE columns, with Wald statistics."""
-    m = CreditModelling(spark, base_dir)
+    m = modelling(spark, base_dir)
     return spark.createDataFrame(m.full_fit.table(), _TERM_SCHEMA)
 
 
 def stepwise_select(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forward-backward stepwise selection at alpha 0.1."""
-    m = CreditModelling(spark, base_dir)
+    m = modelling(spark, base_dir)
     return spark.createDataFrame([(v,) for v in m.selected], "variable string")
 
 
 def logit_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability of a bad outcome for every distinct application."""
-    m = CreditModelling(spark, base_dir)
+    m = modelling(spark, base_dir)
     return m.probability(m.apps).select("app_id", "p")
 
 
 def scorecard_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole points per bin of each selected feature."""
-    m = CreditModelling(spark, base_dir)
+    m = modelling(spark, base_dir)
     return scorecard.card_frame(spark, m.card_pd)
 
 
 def score_from_woe(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total score of every distinct application from its WOE values."""
-    m = CreditModelling(spark, base_dir)
+    m = modelling(spark, base_dir)
     return m.woe_score(m.apps).select("app_id", "score")
 
 
 def score_from_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total score of every distinct score request from its raw values."""
-    m = CreditModelling(spark, base_dir)
+    m = modelling(spark, base_dir)
     return m.raw_score(m.requests).select("request_id", "score")
 
 
@@ -437,7 +443,7 @@ def score_from_raw(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_bands_width(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten equal-width bands over the training scores."""
-    m = CreditModelling(spark, base_dir)
+    m = modelling(spark, base_dir)
     edges, _, hi = metrics.width_band_edges(m.train_scores, "score")
     uppers = edges + [hi]
     banded = m.train_scores.withColumn("band", metrics.band_of("score", edges + [None]))
@@ -453,7 +459,7 @@ def _band_upper(uppers: list[float | None]):
 
 def score_bands_quantile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decile bands over training scores, repeated edges dropped."""
-    m = CreditModelling(spark, base_dir)
+    m = modelling(spark, base_dir)
     banded = m.train_scores.withColumn("band", metrics.band_of("score", m.band_uppers))
     counts = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
     return counts.select("band", _band_upper(m.band_uppers).alias("upper"), "n")
@@ -461,7 +467,7 @@ def score_bands_quantile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gains_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gains and KS per training score band."""
-    m = CreditModelling(spark, base_dir)
+    m = modelling(spark, base_dir)
     banded = m.train_scores.withColumn("band", metrics.band_of("score", m.band_uppers))
     return metrics.gains(banded, "band", LABEL)
 
@@ -473,12 +479,12 @@ def _request_bands(m: CreditModelling) -> DataFrame:
 
 def assign_score_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training band of every distinct score request."""
-    return _request_bands(CreditModelling(spark, base_dir))
+    return _request_bands(modelling(spark, base_dir))
 
 
 def score_psi(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score stability of requests against training, per training band."""
-    m = CreditModelling(spark, base_dir)
+    m = modelling(spark, base_dir)
     train = m.train_scores.withColumn("band", metrics.band_of("score", m.band_uppers))
     return metrics.psi(train, _request_bands(m), "band").select("band", "total_rate_train", "total_rate", "psi")
 
@@ -489,7 +495,7 @@ def score_psi(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _test_probs(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = CreditModelling(spark, base_dir)
+    m = modelling(spark, base_dir)
     return m.probability(m.test).select("app_id", LABEL, "p")
 
 
@@ -526,7 +532,7 @@ def roc_auc_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_psi_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly stability of each request feature against the training start bins."""
-    m = CreditModelling(spark, base_dir)
+    m = modelling(spark, base_dir)
     start = m.start_bins_pd
     n_rows = start.groupby("variable")["total"].transform("sum")
     shares = start.assign(t=start["total"] / n_rows)[["variable", "bin", "t"]]
