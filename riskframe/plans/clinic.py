@@ -486,3 +486,98 @@ def gbdt_staged_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     # p > 0.5 exactly when the margin is positive.
     hit = ((F.col("s.margin") > 0).cast("int") == F.col("y")).cast("double")
     return df.groupBy(F.col("s.n_trees").alias("n_trees"), "split").agg(F.avg(hit).alias("accuracy"))
+
+
+# ---------------------------------------------------------------------------
+# Library learners (Spark MLlib) and model search
+# ---------------------------------------------------------------------------
+
+
+def _assembled(df: DataFrame) -> DataFrame:
+    from pyspark.ml.feature import VectorAssembler
+
+    return VectorAssembler(inputCols=COLIC_FINDINGS, outputCol="features").transform(df)
+
+
+def cart_fit_min_leaf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """MLlib Gini tree of outcome, depth <= 5, >= 5 training rows per leaf; class of each test exam."""
+    from pyspark.ml.classification import DecisionTreeClassifier
+
+    train = _assembled(training(spark, base_dir)).withColumn("label", (F.col("outcome") - 1).cast("double"))
+    model = DecisionTreeClassifier(impurity="gini", maxDepth=5, minInstancesPerNode=5, seed=7).fit(train)
+    test = model.transform(_assembled(testing(spark, base_dir)))
+    return test.select("exam_id", (F.col("prediction") + 1).cast("int").alias("prediction"))
+
+
+def _binary_scores(model, df: DataFrame) -> DataFrame:
+    from pyspark.ml.functions import vector_to_array
+
+    out = model.transform(_assembled(df))
+    p = vector_to_array("probability")[1]
+    return out.select("exam_id", p.alias("p")).withColumn("prediction", (F.col("p") > 0.5).cast("int"))
+
+
+def forest_bootstrap_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """MLlib random forest: 100 trees on bootstrap rows, findings drawn at each node."""
+    from pyspark.ml.classification import RandomForestClassifier
+
+    train = _assembled(training(spark, base_dir)).withColumn("label", F.col("y").cast("double"))
+    rf = RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", bootstrap=True, seed=11)
+    return _binary_scores(rf.fit(train), testing(spark, base_dir))
+
+
+def gbt_subsampled_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """MLlib gradient boosting: 40 trees of depth <= 7, step 0.1, >= 5 rows per leaf, 80% rows per tree."""
+    from pyspark.ml.classification import GBTClassifier
+
+    train = _assembled(training(spark, base_dir)).withColumn("label", F.col("y").cast("double"))
+    gbt = GBTClassifier(
+        maxIter=40, maxDepth=7, stepSize=0.1, minInstancesPerNode=5, subsamplingRate=0.8, seed=13
+    )
+    return _binary_scores(gbt.fit(train), testing(spark, base_dir))
+
+
+FOLD_SALT = "fold"
+N_FOLDS = 5
+
+
+def grid_search_cv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five-fold search of forest and boosting settings by accuracy; refit the best and score the hold-out.
+
+    Folds are a portable hash of exam_id, so they do not depend on
+    partitioning. Returns one row per setting with its mean fold accuracy,
+    marking the chosen one with its test accuracy after refitting on all
+    training rows.
+    """
+    from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+
+    train = _assembled(training(spark, base_dir)).withColumn("label", F.col("y").cast("double"))
+    train = train.withColumn("fold", (portable_hash(FOLD_SALT, "exam_id") % N_FOLDS).cast("int")).cache()
+    test = _assembled(testing(spark, base_dir)).withColumn("label", F.col("y").cast("double"))
+    evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
+    rows = []
+    for name, est, grid in (
+        (
+            "forest",
+            RandomForestClassifier(seed=11),
+            ParamGridBuilder().addGrid(RandomForestClassifier.numTrees, [20, 50]).addGrid(RandomForestClassifier.maxDepth, [3, 5]).build(),
+        ),
+        (
+            "boosting",
+            GBTClassifier(seed=13, stepSize=0.1),
+            ParamGridBuilder().addGrid(GBTClassifier.maxIter, [20]).addGrid(GBTClassifier.maxDepth, [2, 3]).build(),
+        ),
+    ):
+        cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", parallelism=4)
+        model = cv.fit(train)
+        best_i = max(range(len(grid)), key=lambda i: (model.avgMetrics[i], -i))
+        test_acc = evaluator.evaluate(model.bestModel.transform(test))
+        for i, params in enumerate(grid):
+            setting = ", ".join(f"{p.name}={v}" for p, v in sorted(params.items(), key=lambda kv: kv[0].name))
+            rows.append((name, setting, float(model.avgMetrics[i]), i == best_i, float(test_acc) if i == best_i else None))
+    train.unpersist()
+    return spark.createDataFrame(
+        rows, "model string, setting string, cv_accuracy double, is_best boolean, test_accuracy double"
+    )
