@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from riskframe import fitted
 from riskframe.functions.hashing import hash_split
+from riskframe.functions.timeparts import utc_trunc
 from riskframe.operators import binning, logistic, metrics, scorecard
 from riskframe.operators.ordered import order_statistics
 from riskframe.operators.prep import bucketize as bucket_expr
@@ -549,7 +550,7 @@ def feature_psi_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
             expr = F.when(cond, F.lit(int(r.bin))) if expr is None else expr.when(cond, F.lit(int(r.bin)))
         last = F.lit(int(rows[-1].bin))
         cols[f] = last if expr is None else expr.otherwise(last)
-    month = F.date_trunc("month", F.col("requested_at"))
+    month = utc_trunc(spark, "month", "requested_at")
     wide = m.requests.select(month.alias("month"), *[cols[f].alias(f) for f in cols])
     long = wide.unpivot(["month"], list(cols), "variable", "bin")
     per_bin = long.groupBy("variable", "month", "bin").agg(F.count(F.lit(1)).alias("_nb"))

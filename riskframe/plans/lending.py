@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.text import normalise_code
+from riskframe.functions.timeparts import utc_trunc
 from riskframe.sinks import output_folder, write_table
 from riskframe.sources import tables
 
@@ -20,15 +21,12 @@ BUREAU_CODES = [96, 98]
 CORRECTABLE = {"monthly_income": "double", "dependents": "int", "debt_ratio": "double", "age": "int"}
 
 
-def month_start(ts_col: str) -> F.Column:
-    """First instant of the UTC calendar month of a timestamp column."""
-    return F.date_trunc("month", F.col(ts_col))
 
 
 def vintage_bad_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bad rate of distinct applications per month applied (late loads count in that month)."""
     apps = tables.applications(spark, base_dir)
-    per = apps.groupBy(month_start("applied_at").alias("month")).agg(
+    per = apps.groupBy(utc_trunc(spark, "month", "applied_at").alias("month")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("serious_dlq_2y") == 1).alias("n_bad"),
     )
