@@ -191,8 +191,17 @@ def _allowed_table(spark: SparkSession, open_nodes, tree_features, all_idx, reus
     return spark.createDataFrame(rows, "tree_id int, node_id long, fidx int")
 
 
+# Up to this many splits per level, rows are routed by a CASE expression;
+# beyond it, by broadcast joins on the split and open-node tables.
+EXPRESSION_ROUTING_MAX = 8
+
+
 def _route(work: DataFrame, features: list[str], splits: list[tuple], next_open: dict) -> DataFrame:
     """Send rows of split nodes to their children; keep only rows of children still open."""
+    if len(splits) <= EXPRESSION_ROUTING_MAX and len(next_open) <= 2 * EXPRESSION_ROUTING_MAX:
+        out = _route_by_expression(work, features, splits, next_open).cache()
+        work.unpersist()
+        return out
     spark = work.sparkSession
     split_df = spark.createDataFrame(splits, "tree_id int, node_id long, fidx int, threshold double")
     open_df = spark.createDataFrame(list(next_open.keys()), "tree_id int, node_id long")
@@ -210,6 +219,20 @@ def _route(work: DataFrame, features: list[str], splits: list[tuple], next_open:
     return out
 
 
+def _route_by_expression(work: DataFrame, features: list[str], splits: list[tuple], next_open: dict) -> DataFrame:
+    child = None
+    for t, nid, fidx, thr in splits:
+        here = (F.col("tree_id") == F.lit(t)) & (F.col("node_id") == F.lit(nid))
+        go = F.when(F.col(features[fidx]).cast("double") <= F.lit(thr), F.lit(2 * nid)).otherwise(F.lit(2 * nid + 1))
+        child = F.when(here, go) if child is None else child.when(here, go)
+    moved = work.withColumn("node_id", child.cast("long")).where(F.col("node_id").isNotNull())
+    keep = None
+    for t, nid in next_open:
+        here = (F.col("tree_id") == F.lit(t)) & (F.col("node_id") == F.lit(nid))
+        keep = here if keep is None else keep | here
+    return moved.where(keep)
+
+
 def merge_equal_leaves(nodes: list[Node]) -> list[Node]:
     """Replace a node whose two children are leaves with equal prediction by that leaf."""
     by_key = {(x.tree_id, x.node_id): x for x in nodes}

@@ -46,10 +46,20 @@ def parse_tsv(lines: DataFrame, names: list[str], types: list[str], missing: str
     return df.select("file_name", "line_no", (~F.col("_ok")).alias("is_bad"), *values)
 
 
-def _field_count(line: Column) -> Column:
-    """Number of comma-separated fields, commas inside double quotes not counted."""
-    unquoted = F.regexp_replace(line, r'"([^"]|"")*"', "q")
-    return F.size(F.split(unquoted, ",", -1))
+# Commas that are followed by an even number of double quotes lie outside quoted fields.
+CSV_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def csv_fields(line: Column) -> Column:
+    """Fields of one CSV line: split on commas outside quotes, then unquote ("" inside quotes is one ")."""
+    raw = F.split(line, CSV_SEPARATOR, -1)
+
+    def unquote(f: Column) -> Column:
+        quoted = f.rlike('^".*"$')
+        inner = F.regexp_replace(F.regexp_extract(f, '^"(.*)"$', 1), '""', '"')
+        return F.when(quoted, inner).otherwise(f)
+
+    return F.transform(raw, unquote)
 
 
 def parse_csv_with_header(
@@ -62,27 +72,21 @@ def parse_csv_with_header(
 
     ``wanted`` maps header names to types (int or double); ``renames``
     renames them in the output. Quoted fields follow standard CSV rules.
-    The header is read once per file and joined to that file's lines. A
-    data line is good when it has as many fields as its header and every
-    wanted field is missing or parses under its type.
+    The header is read once per file and joined to that file's lines (one
+    header row per file). A data line is good when it has as many fields as
+    its header and every wanted field is missing or parses under its type.
     """
     renames = renames or {}
     headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", F.split(strip_cr("line"), ",", -1).alias("_header")
+        "file_name", csv_fields(strip_cr("line")).alias("_header")
     )
     data = lines.where(F.col("line_no") > 1).join(headers, "file_name", "left")
-    text = strip_cr("line")
-    width = F.size("_header")
-    max_fields = 64
-    parsed = F.from_csv(text, ", ".join(f"c{i} string" for i in range(max_fields)), {"mode": "PERMISSIVE"})
-    df = data.select(
-        "file_name", "line_no", "_header", text.alias("_t"), parsed.alias("_p"), _field_count(text).alias("_n")
-    )
+    df = data.select("file_name", "line_no", "_header", csv_fields(strip_cr("line")).alias("_f"))
+    checks = [F.col("_header").isNotNull() & (F.size("_f") == F.size("_header"))]
     cols = {}
-    checks = [(F.col("_n") == width) & F.col("_header").isNotNull()]
     for name, typ in wanted.items():
         pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
-        raw = F.trim(F.element_at(F.array(*[F.col(f"_p.c{i}") for i in range(max_fields)]), pos))
+        raw = F.trim(F.try_element_at(F.col("_f"), F.when(pos > 0, pos)))
         is_missing = raw.isNull() | raw.isin(*missing)
         pattern = INTEGER if typ == "int" else DECIMAL
         checks.append((pos > 0) & (is_missing | raw.rlike(pattern)))
