@@ -127,6 +127,68 @@ def histogram(
     return long.groupBy(*keys, "fidx", "value").agg(*aggs)
 
 
+# Groups of (node, feature) with at most this many distinct values take
+# their running sums in one window partition; larger ones are cut into value
+# ranges first so that no task holds a whole feature.
+WINDOW_MAX_DISTINCT = 1_000_000
+SPLIT_RANGES = 64
+
+
+def _side_statistics(hist: DataFrame, grp: list[str], names: list[str], spread: bool, ranged: bool) -> DataFrame:
+    """Add l_<s> (sums up to and including the value), tot_<s>, _is_last and spread extremes.
+
+    With ``ranged``, values are cut into ranges at approximate quantiles per
+    group; windows then run per (group, range) and the totals of earlier (or
+    later) ranges are added from a per-range table, which is exact.
+    """
+    cols = hist.select(*grp, "value", *names, *(["t_min", "t_max"] if spread else []))
+    if not ranged:
+        run = Window.partitionBy(*grp).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rest = Window.partitionBy(*grp).orderBy("value").rowsBetween(1, Window.unboundedFollowing)
+        whole = Window.partitionBy(*grp)
+        exprs = {}
+        for s in names:
+            exprs[f"l_{s}"] = F.sum(s).over(run)
+            exprs[f"tot_{s}"] = F.sum(s).over(whole)
+        exprs["_is_last"] = F.col("value") == F.max("value").over(whole)
+        if spread:
+            exprs["_lmin"] = F.min("t_min").over(run)
+            exprs["_lmax"] = F.max("t_max").over(run)
+            exprs["_rmin"] = F.min("t_min").over(rest)
+            exprs["_rmax"] = F.max("t_max").over(rest)
+        return cols.withColumns(exprs)
+    probs = [i / SPLIT_RANGES for i in range(1, SPLIT_RANGES)]
+    cuts = cols.groupBy(*grp).agg(F.array_distinct(F.percentile_approx("value", probs, 10000)).alias("_cuts"))
+    tagged = cols.join(cuts, grp).withColumn("_range", F.size(F.filter("_cuts", lambda e: e < F.col("value")))).drop("_cuts")
+    range_aggs = [F.sum(s).alias(f"_r_{s}") for s in names] + [F.max("value").alias("_rmaxv")]
+    if spread:
+        range_aggs += [F.min("t_min").alias("_r_tmin"), F.max("t_max").alias("_r_tmax")]
+    per_range = tagged.groupBy(*grp, "_range").agg(*range_aggs)
+    before = Window.partitionBy(*grp).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*grp).orderBy("_range").rowsBetween(1, Window.unboundedFollowing)
+    whole = Window.partitionBy(*grp)
+    offs = {f"_o_{s}": F.coalesce(F.sum(f"_r_{s}").over(before), F.lit(0)) for s in names}
+    offs.update({f"tot_{s}": F.sum(f"_r_{s}").over(whole) for s in names})
+    offs["_gmax"] = F.max("_rmaxv").over(whole)
+    if spread:
+        offs.update({
+            "_o_lmin": F.min("_r_tmin").over(before), "_o_lmax": F.max("_r_tmax").over(before),
+            "_o_rmin": F.min("_r_tmin").over(after), "_o_rmax": F.max("_r_tmax").over(after),
+        })
+    offsets = per_range.select(*grp, "_range", *[v.alias(k) for k, v in offs.items()])
+    joined = tagged.join(offsets, grp + ["_range"])
+    run = Window.partitionBy(*grp, "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rest = Window.partitionBy(*grp, "_range").orderBy("value").rowsBetween(1, Window.unboundedFollowing)
+    exprs = {f"l_{s}": F.sum(s).over(run) + F.col(f"_o_{s}") for s in names}
+    exprs["_is_last"] = F.col("value") == F.col("_gmax")
+    if spread:
+        exprs["_lmin"] = F.least(F.min("t_min").over(run), F.col("_o_lmin"))
+        exprs["_lmax"] = F.greatest(F.max("t_max").over(run), F.col("_o_lmax"))
+        exprs["_rmin"] = F.least(F.min("t_min").over(rest), F.col("_o_rmin"))
+        exprs["_rmax"] = F.greatest(F.max("t_max").over(rest), F.col("_o_rmax"))
+    return joined.withColumns(exprs)
+
+
 def best_splits(
     hist: DataFrame,
     keys: list[str],
@@ -134,6 +196,7 @@ def best_splits(
     criterion: Callable[[dict[str, Column], dict[str, Column], dict[str, Column]], Column],
     maximise: bool = False,
     spread: bool = False,
+    ranged: bool = False,
 ) -> DataFrame:
     """Per key group and feature: node totals and the feature's best threshold.
 
@@ -143,8 +206,10 @@ def best_splits(
     Candidate thresholds are observed values below the feature's maximum in
     the group, so both sides are non-empty.
 
-    The final grouping uses the window's own partitioning keys, so it adds
-    no shuffle; it returns one row per (group, feature), a table bounded by
+    Running sums use one window per (group, feature), or, with ``ranged``,
+    range-split windows for features with very many distinct values. The
+    final grouping uses the window's partitioning keys, so it adds no
+    shuffle; it returns one row per (group, feature), a table bounded by
     nodes times features, from which ``pick_best`` chooses per group.
 
     Columns: keys, fidx, ``tot_<s>`` totals, ``best`` (struct of rank,
@@ -153,21 +218,8 @@ def best_splits(
     leaves at least two distinct target values on each side.
     """
     grp = keys + ["fidx"]
-    run = Window.partitionBy(*grp).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rest = Window.partitionBy(*grp).orderBy("value").rowsBetween(1, Window.unboundedFollowing)
-    whole = Window.partitionBy(*grp)
     names = ["n"] + list(sums)
-    cols = {}
-    for s in names:
-        cols[f"l_{s}"] = F.sum(s).over(run)
-        cols[f"tot_{s}"] = F.sum(s).over(whole)
-    cols["_is_last"] = F.col("value") == F.max("value").over(whole)
-    if spread:
-        cols["_lmin"] = F.min("t_min").over(run)
-        cols["_lmax"] = F.max("t_max").over(run)
-        cols["_rmin"] = F.min("t_min").over(rest)
-        cols["_rmax"] = F.max("t_max").over(rest)
-    w = hist.select(*grp, "value", *names, *(["t_min", "t_max"] if spread else [])).withColumns(cols)
+    w = _side_statistics(hist, grp, names, spread, ranged)
     left = {s: F.col(f"l_{s}") for s in names}
     total = {s: F.col(f"tot_{s}") for s in names}
     right = {s: total[s] - left[s] for s in names}
@@ -190,6 +242,12 @@ def best_splits(
     return w.groupBy(*grp).agg(*aggs)
 
 
+def max_distinct_per_feature(rows: DataFrame, features: list[str]) -> int:
+    """Approximate largest number of distinct values of any feature (one pass, a few KB of state)."""
+    row = rows.agg(*[F.approx_count_distinct(F.col(f), 0.05).alias(f) for f in features]).collect()[0]
+    return max(int(row[f] or 0) for f in features) if features else 0
+
+
 def pick_best(rows: list, keys: list[str], names: list[str], spread: bool) -> dict:
     """Reduce collected per-(group, feature) rows to one result per group.
 
@@ -266,26 +324,14 @@ def feature_best_splits(
     criterion: Callable,
     maximise: bool = False,
 ) -> DataFrame:
-    """Per feature over all rows: the best threshold (one group, no node key)."""
+    """Per feature over all rows: the best threshold (smallest on ties) and its criterion."""
     keyed = rows.withColumn("_root", F.lit(1))
     hist = histogram(keyed, ["_root"], features, sums)
-    run = Window.partitionBy("fidx").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("fidx")
-    names = ["n"] + list(sums)
-    cols = {f"l_{s}": F.sum(s).over(run) for s in names}
-    cols.update({f"tot_{s}": F.sum(s).over(whole) for s in names})
-    cols["_is_last"] = F.col("value") == F.max("value").over(whole)
-    w = hist.withColumns(cols).where(~F.col("_is_last"))
-    left = {s: F.col(f"l_{s}") for s in names}
-    total = {s: F.col(f"tot_{s}") for s in names}
-    right = {s: total[s] - left[s] for s in names}
-    w = w.withColumn("_crit", criterion(left, right, total))
-    rank_val = F.round(F.col("_crit"), CRITERION_DIGITS)
-    key = F.struct((-rank_val if maximise else rank_val).alias("c"), F.col("value"))
-    best = w.groupBy("fidx").agg(F.min_by(F.struct(F.col("value"), F.col("_crit")), key).alias("b"))
+    ranged = max_distinct_per_feature(rows, features) > WINDOW_MAX_DISTINCT
+    found = best_splits(hist, ["_root"], list(sums), criterion, maximise, False, ranged)
     names_map = F.create_map(*[x for i, f in enumerate(features) for x in (F.lit(i), F.lit(f))])
-    return best.select(
+    return found.where(F.col("best").isNotNull()).select(
         names_map[F.col("fidx")].alias("variable"),
-        F.col("b.value").alias("threshold"),
-        F.col("b._crit").alias("crit"),
+        F.col("best.threshold").alias("threshold"),
+        F.col("best.crit").alias("crit"),
     )

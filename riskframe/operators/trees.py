@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.operators.splits import best_splits, histogram, pick_best
+from riskframe.operators.splits import WINDOW_MAX_DISTINCT, best_splits, histogram, max_distinct_per_feature, pick_best
 
 NODE_SCHEMA = T.StructType(
     [
@@ -98,12 +98,19 @@ def grow(
     tree_ids: list[int],
     rule: TreeRule,
     tree_features: dict[int, list[int]] | None = None,
+    max_distinct: int | None = None,
 ) -> list[Node]:
     """Grow one tree per id in ``tree_ids`` from ``rows`` (columns tree_id, the features, sums' inputs).
 
     ``tree_features`` limits each tree to a subset of feature indices.
+    ``max_distinct`` bounds the distinct values of any feature (measured in
+    one pass when not given); above WINDOW_MAX_DISTINCT the threshold search
+    uses range-split running sums.
     Returns the nodes of all trees, sibling leaves merged when the rule says so.
     """
+    if max_distinct is None:
+        max_distinct = max_distinct_per_feature(rows, features)
+    ranged = max_distinct > WINDOW_MAX_DISTINCT
     spark = rows.sparkSession
     keys = ["tree_id", "node_id"]
     # Callers pass only the columns the features and sums need.
@@ -112,12 +119,19 @@ def grow(
     open_nodes = {(t, 1): Node(t, 1, 0, {}) for t in tree_ids}
     names = ["n"] + list(rule.sums)
     all_idx = list(range(len(features)))
+    stale: DataFrame | None = None
     while open_nodes:
         allowed = _allowed_table(spark, open_nodes, tree_features, all_idx, rule.reuse_features)
         hist = histogram(work, keys, features, rule.sums, rule.spread, allowed)
-        found = best_splits(hist, keys, list(rule.sums), rule.criterion, rule.maximise, rule.spread is not None)
+        found = best_splits(
+            hist, keys, list(rule.sums), rule.criterion, rule.maximise, rule.spread is not None, ranged
+        )
         # One row per open node and feature: bounded by the tree size, not the data.
         results = pick_best(found.collect(), keys, names, rule.spread is not None)
+        # The job above materialised this level's rows; the previous level's copy is no longer needed.
+        if stale is not None:
+            stale.unpersist()
+            stale = None
         splits = []
         next_open: dict[tuple[int, int], Node] = {}
         for key, node in open_nodes.items():
@@ -155,8 +169,11 @@ def grow(
                     next_open[(child.tree_id, child_id)] = child
         if not next_open:
             break
+        stale = work
         work = _route(work, features, splits, next_open)
         open_nodes = next_open
+    if stale is not None:
+        stale.unpersist()
     work.unpersist()
     result = list(nodes.values())
     if rule.merge_equal_leaves:
@@ -199,9 +216,7 @@ EXPRESSION_ROUTING_MAX = 8
 def _route(work: DataFrame, features: list[str], splits: list[tuple], next_open: dict) -> DataFrame:
     """Send rows of split nodes to their children; keep only rows of children still open."""
     if len(splits) <= EXPRESSION_ROUTING_MAX and len(next_open) <= 2 * EXPRESSION_ROUTING_MAX:
-        out = _route_by_expression(work, features, splits, next_open).cache()
-        work.unpersist()
-        return out
+        return _route_by_expression(work, features, splits, next_open).cache()
     spark = work.sparkSession
     split_df = spark.createDataFrame(splits, "tree_id int, node_id long, fidx int, threshold double")
     open_df = spark.createDataFrame(list(next_open.keys()), "tree_id int, node_id long")
@@ -214,9 +229,7 @@ def _route(work: DataFrame, features: list[str], splits: list[tuple], next_open:
         .drop("fidx", "threshold")
         .join(F.broadcast(open_df), ["tree_id", "node_id"], "left_semi")
     )
-    out = moved.cache()
-    work.unpersist()
-    return out
+    return moved.cache()
 
 
 def _route_by_expression(work: DataFrame, features: list[str], splits: list[tuple], next_open: dict) -> DataFrame:

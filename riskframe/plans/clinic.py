@@ -382,12 +382,18 @@ STAGES = [1, 3, 5, 8, 10, 15, 20, 25, 30, 50, 75, 100]
 def _boost(train: DataFrame, n_trees: int, step: float, make_rule, max_depth: int) -> list[trees.Node]:
     """Generic boosting loop: keep a running margin F on the rows, one tree per round."""
     rows = train.select("y", *COLIC_FINDINGS).withColumn("F", F.lit(0.0)).cache()
+    # The rows are the same for every tree, so their value counts are measured once.
+    max_distinct = splits.max_distinct_per_feature(rows, COLIC_FINDINGS)
+    stale = None
     all_nodes: list[trees.Node] = []
     for m in range(n_trees):
         p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("F")))
         rule = make_rule(p)
         tree_rows = rows.withColumn("tree_id", F.lit(m))
-        nodes = trees.grow(tree_rows, COLIC_FINDINGS, [m], rule)
+        nodes = trees.grow(tree_rows, COLIC_FINDINGS, [m], rule, max_distinct=max_distinct)
+        # Growing read (and so cached) the current margins; the previous copy can go.
+        if stale is not None:
+            stale.unpersist()
         all_nodes.extend(nodes)
         update = trees.tree_expression(nodes, COLIC_FINDINGS, m)
         nxt = rows.withColumn("F", F.col("F") + F.lit(step) * update)
@@ -395,8 +401,10 @@ def _boost(train: DataFrame, n_trees: int, step: float, make_rule, max_depth: in
             nxt = cut_lineage(nxt)
         else:
             nxt = nxt.cache()
-        rows.unpersist()
+        stale = rows
         rows = nxt
+    if stale is not None:
+        stale.unpersist()
     rows.unpersist()
     return all_nodes
 

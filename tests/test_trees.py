@@ -184,3 +184,16 @@ def test_id3_on_small_loan_table(spark):
     # an unseen value stops at the root and takes its majority
     unseen = spark.createDataFrame([("old", "no", "maybe", "good", 1)], df.schema)
     assert unseen.select(multiway.predict_expression(root).alias("p")).collect()[0]["p"] == root.prediction
+
+
+def test_range_split_search_equals_window_search(spark):
+    data = _rows(seed=9, n=300)
+    df = spark.createDataFrame(data, "id long, a double, b double, c double, y int")
+    y = F.col("y").cast("double")
+    keyed = df.select(F.lit(0).alias("tree_id"), F.lit(1).cast("long").alias("node_id"), "y", *FEATS)
+    hist = splits.histogram(keyed, ["tree_id", "node_id"], FEATS, {"s1": y, "s2": y * y}, y)
+    out = []
+    for ranged in (False, True):
+        found = splits.best_splits(hist, ["tree_id", "node_id"], ["s1", "s2"], splits.summed_sse(), False, True, ranged)
+        out.append(sorted((r["fidx"], r["best"]["threshold"], round(r["best"]["crit"], 9), r["spread_ok"]) for r in found.collect()))
+    assert out[0] == out[1]
