@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.config import cut_lineage
 from riskframe.operators.splits import WINDOW_MAX_DISTINCT, best_splits, histogram, max_distinct_per_feature, pick_best
 
 NODE_SCHEMA = T.StructType(
@@ -120,6 +121,7 @@ def grow(
     names = ["n"] + list(rule.sums)
     all_idx = list(range(len(features)))
     stale: DataFrame | None = None
+    level = 0
     while open_nodes:
         allowed = _allowed_table(spark, open_nodes, tree_features, all_idx, rule.reuse_features)
         hist = histogram(work, keys, features, rule.sums, rule.spread, allowed)
@@ -171,6 +173,12 @@ def grow(
             break
         stale = work
         work = _route(work, features, splits, next_open)
+        level += 1
+        if level % CHECKPOINT_LEVELS == 0:
+            # Deep trees would otherwise plan an ever longer chain of joins and filters.
+            work = cut_lineage(work)
+            stale.unpersist()
+            stale = None
         open_nodes = next_open
     if stale is not None:
         stale.unpersist()
@@ -208,6 +216,9 @@ def _allowed_table(spark: SparkSession, open_nodes, tree_features, all_idx, reus
     return spark.createDataFrame(rows, "tree_id int, node_id long, fidx int")
 
 
+# Every this many levels the working rows are checkpointed to cut lineage.
+CHECKPOINT_LEVELS = 5
+
 # Up to this many splits per level, rows are routed by a CASE expression;
 # beyond it, by broadcast joins on the split and open-node tables.
 EXPRESSION_ROUTING_MAX = 8
