@@ -566,19 +566,16 @@ def grid_search_cv(spark: SparkSession, base_dir: str) -> DataFrame:
     test = _assembled(testing(spark, base_dir)).withColumn("label", F.col("y").cast("double"))
     evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
     rows = []
-    for name, est, grid in (
-        (
-            "forest",
-            RandomForestClassifier(seed=11),
-            ParamGridBuilder().addGrid(RandomForestClassifier.numTrees, [20, 50]).addGrid(RandomForestClassifier.maxDepth, [3, 5]).build(),
-        ),
-        (
-            "boosting",
-            GBTClassifier(seed=13, stepSize=0.1),
-            ParamGridBuilder().addGrid(GBTClassifier.maxIter, [20]).addGrid(GBTClassifier.maxDepth, [2, 3]).build(),
-        ),
-    ):
-        cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", parallelism=4)
+    forest = RandomForestClassifier(seed=11)
+    boosting = GBTClassifier(seed=13, stepSize=0.1)
+    searches = (
+        ("forest", forest, ParamGridBuilder().addGrid(forest.numTrees, [20, 50]).addGrid(forest.maxDepth, [3, 5]).build()),
+        ("boosting", boosting, ParamGridBuilder().addGrid(boosting.maxIter, [20]).addGrid(boosting.maxDepth, [2, 3]).build()),
+    )
+    for name, est, grid in searches:
+        cv = CrossValidator(
+            estimator=est, estimatorParamMaps=grid, evaluator=evaluator, numFolds=N_FOLDS, foldCol="fold", parallelism=4
+        )
         model = cv.fit(train)
         best_i = max(range(len(grid)), key=lambda i: (model.avgMetrics[i], -i))
         test_acc = evaluator.evaluate(model.bestModel.transform(test))
