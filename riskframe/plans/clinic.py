@@ -501,6 +501,10 @@ def gbdt_staged_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+LIBRARY_MAX_BINS = 256
+FOREST_DEPTH = 15
+
+
 def _assembled(df: DataFrame) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
 
@@ -512,7 +516,10 @@ def cart_fit_min_leaf(spark: SparkSession, base_dir: str) -> DataFrame:
     from pyspark.ml.classification import DecisionTreeClassifier
 
     train = _assembled(training(spark, base_dir)).withColumn("label", (F.col("outcome") - 1).cast("double"))
-    model = DecisionTreeClassifier(impurity="gini", maxDepth=5, minInstancesPerNode=5, seed=7).fit(train)
+    # Fine threshold bins bring MLlib close to an exact threshold search.
+    model = DecisionTreeClassifier(
+        impurity="gini", maxDepth=5, minInstancesPerNode=5, maxBins=LIBRARY_MAX_BINS, seed=7
+    ).fit(train)
     test = model.transform(_assembled(testing(spark, base_dir)))
     return test.select("exam_id", (F.col("prediction") + 1).cast("int").alias("prediction"))
 
@@ -530,7 +537,11 @@ def forest_bootstrap_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     from pyspark.ml.classification import RandomForestClassifier
 
     train = _assembled(training(spark, base_dir)).withColumn("label", F.col("y").cast("double"))
-    rf = RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", bootstrap=True, seed=11)
+    # A standard forest grows deep trees; MLlib's default depth of 5 is a shallow special case.
+    rf = RandomForestClassifier(
+        numTrees=100, featureSubsetStrategy="sqrt", bootstrap=True, maxDepth=FOREST_DEPTH,
+        maxBins=LIBRARY_MAX_BINS, seed=11,
+    )
     return _binary_scores(rf.fit(train), testing(spark, base_dir))
 
 
