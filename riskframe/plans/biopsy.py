@@ -60,7 +60,7 @@ def fit_biopsy_network(spark: SparkSession, base_dir: str) -> neural.Network:
         start = neural.init_network(N_FEATURES, 20, 1, "sigmoid", seed=10)
         return neural.fit(
             train, "x", "y", F.col("sample_id"), start, batches=30000, batch=100, rate=0.005, decay=0.001,
-            shards=4, rounds=30,
+            rounds=30,
         )
 
     return fitted.remember(spark, ("biopsy_network", base_dir), fit)
