@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -561,3 +561,118 @@ def feature_psi_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.groupBy("variable", "month", "n").agg(
         F.sum((r - F.col("t")) * F.log(r / F.col("t"))).alias("psi")
     ).select("variable", "month", "n", "psi")
+
+
+# ---------------------------------------------------------------------------
+# End-to-end scorecard jobs
+# ---------------------------------------------------------------------------
+
+
+def _binary_summary(spark: SparkSession, probs: DataFrame, banded: DataFrame, split: str) -> DataFrame:
+    """Accuracy, precision, recall, AUC, KS and the band KS of one split, one row per measure."""
+    pred = probs.withColumn("pred", (F.col("p") >= 0.5).cast("int"))
+    acc = metrics.accuracy(pred, "pred", LABEL).select(F.lit("accuracy").alias("measure"), F.col("accuracy").alias("value"))
+    pr = metrics.precision_recall(probs, F.col("p") >= 0.5, LABEL)
+    prec = pr.select(F.lit("precision").alias("measure"), F.col("precision").alias("value"))
+    rec = pr.select(F.lit("recall").alias("measure"), F.col("recall").alias("value"))
+    auc = metrics.roc_auc(probs, "p", LABEL).select(F.lit("auc").alias("measure"), F.col("auc").alias("value"))
+    ks = metrics.ks_statistic(probs, "p", LABEL).select(F.lit("ks").alias("measure"), F.col("ks").alias("value"))
+    cut = metrics.gains(banded, "band", LABEL).agg(F.max("ks").alias("value")).select(F.lit("cut_ks").alias("measure"), "value")
+    out = acc.unionByName(prec).unionByName(rec).unionByName(auc).unionByName(ks).unionByName(cut)
+    return out.select(F.lit(split).alias("split"), "measure", "value")
+
+
+def scorecard_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the card on training applications and report its training performance.
+
+    Runs the whole chain (bins, screen, encode, filter, select, fit, points,
+    scores, bands) and returns one row per measure: accuracy, precision and
+    recall at p >= 0.5, exact AUC and KS of the probabilities, and the
+    largest KS over the training score bands.
+    """
+    m = modelling(spark, base_dir)
+    probs = m.probability(m.train).select("app_id", LABEL, "p")
+    banded = m.train_scores.withColumn("band", metrics.band_of("score", m.band_uppers))
+    return _binary_summary(spark, probs, banded, "train")
+
+
+def scorecard_validate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score hold-out applications with the built card: gains per training band and stability.
+
+    One row per training score band: test counts, bad rate, cumulative
+    shares and KS, the training share and PSI of the test share against it.
+    """
+    m = modelling(spark, base_dir)
+    train = m.train_scores.withColumn("band", metrics.band_of("score", m.band_uppers))
+    test = m.woe_score(m.test).select("app_id", LABEL, "score").withColumn(
+        "band", metrics.band_of("score", m.band_uppers)
+    )
+    gains = metrics.gains(test, "band", LABEL)
+    stability = metrics.psi(train, test, "band").select("band", "total_rate_train", F.col("psi"))
+    return stability.join(gains, "band", "left").select(
+        "band", "num", "bad_num", "good_num", "total_rate", "bad_rate", "cumsum_bad_rate",
+        "cumsum_good_rate", "ks", "total_rate_train", "psi",
+    )
+
+
+def scorecard_tables(m: CreditModelling) -> dict[str, DataFrame]:
+    """The card's nine tables, including row-level training scores."""
+    spark = m.spark
+    train_band = m.train_scores.withColumn("band", metrics.band_of("score", m.band_uppers))
+    return {
+        "var_detail": m.final_bins,
+        "iv_table": binning.screen(m.final_bins, m.params.min_bins, m.params.min_iv),
+        "conf_table": spark.createDataFrame(m.model.table(), _TERM_SCHEMA),
+        "score_card": scorecard.card_frame(spark, m.card_pd),
+        "model_corr_mat": pearson_matrix(m.train_woe, m.selected),
+        "var_corr_filter": spark.createDataFrame(m.corr_visit, "variable string, kept boolean"),
+        "train_score": m.woe_score(m.train).select("app_id", LABEL, "score"),
+        "score_density_train_cut": metrics.gains(train_band, "band", LABEL),
+        "model_summary": scorecard_build(spark, m.base_dir),
+    }
+
+
+def scorecard_save_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the nine scorecard tables as Parquet, read them back and check each is unchanged.
+
+    One row per table: rows written, rows read, and whether the restored
+    table equals the stored one (no row missing or added either way).
+    """
+    from riskframe.sinks import output_folder, write_table
+
+    m = modelling(spark, base_dir)
+    folder = output_folder(spark, "scorecard_save_load", out_dir)
+    rows = []
+    for name, df in scorecard_tables(m).items():
+        stored = df.cache()
+        written = stored.count()
+        restored = write_table(stored, f"{folder}/{name}")
+        read = restored.count()
+        same = stored.exceptAll(restored).isEmpty() and restored.exceptAll(stored).isEmpty()
+        rows.append((name, written, read, same))
+        stored.unpersist()
+    return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_read bigint, unchanged boolean")
+
+
+def request_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every distinct request with the card, band it, and keep monthly band shares.
+
+    One row per UTC month of request and training band: requests, their
+    share of the month, the training share of the band and the band's PSI
+    term (null where the month has no request in the band).
+    """
+    m = modelling(spark, base_dir)
+    scored = m.raw_score(m.requests).select(
+        utc_trunc(spark, "month", "requested_at").alias("month"),
+        metrics.band_of("score", m.band_uppers).alias("band"),
+    )
+    train = m.train_scores.withColumn("band", metrics.band_of("score", m.band_uppers))
+    train_share = train.groupBy("band").agg(F.count(F.lit(1)).alias("_n")).select(
+        "band", (F.col("_n") / F.sum("_n").over(Window.partitionBy(F.lit(1)))).alias("total_rate_train")
+    )
+    per = scored.groupBy("month", "band").agg(F.count(F.lit(1)).alias("n"))
+    per = per.withColumn("total_rate", F.col("n") / F.sum("n").over(Window.partitionBy("month")))
+    # One row per band (ten at most): a bounded broadcast.
+    out = per.join(F.broadcast(train_share), "band", "left")
+    psi = (F.col("total_rate") - F.col("total_rate_train")) * F.log(F.col("total_rate") / F.col("total_rate_train"))
+    return out.select("month", "band", "n", "total_rate", "total_rate_train", psi.alias("psi"))
