@@ -14,8 +14,9 @@ Items without words are never found.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -29,6 +30,8 @@ from riskframe.llm.words import as_bytes, id_and_text
 
 FEATURES, CHUNK = 1 << 14, 1 << 10
 GRID = 4
+#: Words of a long text that are worked on at once.
+LONG = 48 * 1000
 _PARTS = bytes(32 if b < 48 or 57 < b < 65 or 90 < b < 97 or 122 < b < 128 else b for b in range(256))
 
 
@@ -40,43 +43,54 @@ def features_of(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(crc32, words), np.int64, len(words)) % FEATURES
 
 
+def passages(texts: Iterable[str | None], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(word feature, passage number, first words) for the passages of a few texts, or of a part of a long one, at a time."""
+    held, words = [], 0
+    for text in chain(texts, [None]):
+        found = features_of(words_of(text)).astype(np.int32)
+        held += [found[at : at + LONG] for at in range(0, len(found), LONG)]
+        words += len(found)
+        if held and (words >= LONG or text is None):
+            for part in ([x] for x in held) if words > 2 * LONG else [held]:
+                edges = [np.arange(0, len(x), size) for x in part]
+                first = np.concatenate([e + n for e, n in zip(edges, np.cumsum([0] + [len(x) for x in part]), strict=False)])
+                word = np.concatenate(part)
+                yield word, np.repeat(np.arange(len(first), dtype=np.int32), np.diff(first, append=len(word))), first
+            held, words = [], 0
+
+
 def _test_matrix(rank: int) -> np.ndarray:
     return np.random.default_rng(7).standard_normal((FEATURES, rank)).astype(np.float32)
 
 
-def latent_words(docs: DataFrame, rank: int = 64, passage: int = 48) -> np.ndarray:
-    """A latent vector for every word feature, from the passages of all documents.
+def latent_words(docs: DataFrame, rank: int = 64, passage: int = 48, fitted_on: int = 20_000) -> np.ndarray:
+    """A latent vector for every word feature, from the passages of the documents.
 
     With A the passages' TF-IDF matrix, the tasks add up AᵀAΩ for a random Ω of
     a few columns. That sum has a fixed size, whatever the number of documents.
+    Document frequencies count all passages; the decomposition takes those of
+    about ``fitted_on`` documents, drawn by a hash of the id.
     """
     wide = rank + 8
+    share = min(1.0, fitted_on / max(1, docs.count()))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("drawn")), F.lit(1_000_000)) < round(share * 1_000_000)
 
     def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         test = _test_matrix(wide)
         total = np.zeros((wide + 2, FEATURES))
         for b in batches:
-            for at in range(0, len(b), 300):
-                words = [features_of(words_of(t)) for t in b["text"].iloc[at : at + 300]]
-                words = [w for w in words if len(w)]
-                if not words:
-                    continue
-                # Passages are numbered through all texts; the last of a text may be short.
-                sizes = np.array([len(w) for w in words])
-                counts = -(-sizes // passage)
-                begins = np.cumsum(counts) - counts
-                within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                row, word = np.repeat(begins, sizes) + within // passage, np.concatenate(words)
-                edges = np.flatnonzero(np.diff(row, prepend=-1))
-                latent = np.add.reduceat(test[word], edges, axis=0)[row]
-                for k in range(wide):
-                    total[k] += np.bincount(word, latent[:, k], minlength=FEATURES)
-                total[wide] += np.bincount(np.unique(row * FEATURES + word) % FEATURES, minlength=FEATURES)
-                total[wide + 1, 0] += counts.sum()
+            for used in (False, True):
+                for word, row, edges in passages(b["text"][b["drawn"] == used], passage):
+                    total[wide] += np.bincount(np.unique(row * np.int32(FEATURES) + word) % FEATURES, minlength=FEATURES)
+                    total[wide + 1, 0] += len(edges)
+                    if used:
+                        latent = np.add.reduceat(test[word], edges, axis=0)[row]
+                        for k in range(wide):
+                            total[k] += np.bincount(word, latent[:, k], minlength=FEATURES)
         parts = total.reshape(wide + 2, -1, CHUNK).transpose(1, 0, 2).reshape(-1, (wide + 2) * CHUNK)
         yield pd.DataFrame({"chunk": range(len(parts)), "sums": [*parts]})
 
-    parts = docs.select("text").mapInPandas(sketched, "chunk int, sums array<double>")
+    parts = docs.select("text", drawn.alias("drawn")).mapInPandas(sketched, "chunk int, sums array<double>")
     found = parts.groupBy("chunk").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")).collect()
     total = np.zeros((wide + 2, FEATURES))
     for r in found:

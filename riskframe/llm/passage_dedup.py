@@ -34,8 +34,8 @@ class WordSymbols(Symbols):
     def join(self, runs: list[list[bytes]]) -> bytes:
         return b" ".join([w for run in runs for w in run])
 
-    def later(self, texts: list[bytes], anchors: np.ndarray, place: np.ndarray, start: np.ndarray) -> list[np.ndarray]:
-        out: list[np.ndarray] = [np.zeros(0, bool)] * len(texts)
+    def later(self, texts: list[bytes], anchors: np.ndarray, place: np.ndarray, start: np.ndarray) -> list[bytes]:
+        out = [b""] * len(texts)
         order = np.argsort(anchors, kind="stable").tolist()
         i = 0
         while i < len(order):
@@ -53,7 +53,7 @@ class WordSymbols(Symbols):
             first = np.full(group.max() + 1, np.iinfo(np.int64).max)
             np.minimum.at(first, group, at)
             for k, flags in zip(some, np.split(first[group] < at, np.cumsum(n)[:-1]), strict=True):
-                out[k] = flags
+                out[k] = flags.tobytes()
         return out
 
 

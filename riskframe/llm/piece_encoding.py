@@ -26,7 +26,7 @@ from riskframe.llm.words import id_and_text
 
 SPACE = "▁"
 #: Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 class PieceCoder:
@@ -86,7 +86,7 @@ class PieceCoder:
     def fits(self, left: int, right: int) -> bool:
         """Whether merging the joined text of two tokens gives the two back."""
         a, b = self.pieces[left], self.pieces[right]
-        if len(self.pairs) > 1_000_000:
+        if len(self.pairs) > 500_000:
             self.pairs.clear()
         found = self.pairs[left << 32 | right] = self.merged(a + b) == [a, b]
         return found

@@ -66,8 +66,8 @@ class Symbols(ABC):
         """Runs of symbols back as one string."""
 
     @abstractmethod
-    def later(self, texts: list[bytes], anchors: np.ndarray, place: np.ndarray, start: np.ndarray) -> list[np.ndarray]:
-        """For distinct strings, which of their windows also start earlier than at the given place."""
+    def later(self, texts: list[bytes], anchors: np.ndarray, place: np.ndarray, start: np.ndarray) -> list[bytes]:
+        """For distinct strings, a byte per window: 1 if it also starts earlier than at the given place."""
 
     def copies(self, place: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Which places of a string come after its first one, so that all its windows are repeats."""
@@ -167,39 +167,39 @@ def remove_repeats(docs: DataFrame, symbols: Symbols, id_col: str = "doc_id", te
     def cut(key: tuple, b: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         columns = ["target", "block", "item", "anchor", "place", "start", "width", "text"]
         again = np.sort(np.frombuffer(b"".join(known["again"]), "<u8"))
-        crowded = np.frombuffer(b"".join(known["crowded"]), "<u8")
+        crowded = {*np.frombuffer(b"".join(known["crowded"]), "<u8").tolist()}
         if not len(again) or not len(b):
             return pd.DataFrame(columns=columns)
         items: dict[tuple[int, bytes], int] = {}
-        firsts, members = [], ([], [], [], [])
+        members: list[tuple[int, int, int, int]] = []
         raw, ids, shift, _ = ordered(b)
         for row, t in enumerate(raw):
             parts = symbols.parts(t)
             values = symbols.values(parts)
             anchor, first, _ = anchors(values, window, size)
-            ends = np.append(first[1:], len(values) - window + 1)
-            hit = again[np.minimum(np.searchsorted(again, anchor), len(again) - 1)] == anchor
-            for a, i, j in zip(anchor[hit].tolist(), first[hit].tolist(), ends[hit].tolist(), strict=True):
-                single = len(crowded) and a in crowded
-                for k in range(i, j) if single else (i,):
-                    text = symbols.join([parts[k : (k if single else j - 1) + window]])
-                    own = crc32(text) << 20 | crc32(text[::-1]) >> 12 if single else a
-                    item = items.setdefault((own, text), len(items))
-                    if item == len(firsts):
-                        firsts.append((ids[row], k + shift[row]))
-                    for column, v in zip(members, (item, row, k, 1 if single else j - i), strict=True):
-                        column.append(v)
+            last = np.append(first[1:], max(0, len(values) - window + 1)) - 1
+            hit = np.flatnonzero(again[np.minimum(np.searchsorted(again, anchor), len(again) - 1)] == anchor)
+            for a, i, j in zip(anchor[hit].tolist(), first[hit].tolist(), last[hit].tolist(), strict=True):
+                if crowded and a in crowded:
+                    for k in range(i, j + 1):
+                        text = symbols.join([parts[k : k + window]])
+                        own = crc32(text) << 20 | crc32(text[::-1]) >> 12
+                        members.append((items.setdefault((own, text), len(items)), row, k, 1))
+                else:
+                    text = symbols.join([parts[i : j + window]])
+                    members.append((items.setdefault((a, text), len(items)), row, i, j - i + 1))
+        at, row, start, width = np.array(members, dtype=np.int64).reshape(-1, 4).T
+        once = np.unique(at, return_index=True)[1]
+        first = np.column_stack([ids[row[once]], start[once] + shift[row[once]]])
         anchor = np.array([a for a, _ in items], dtype=np.uint64)
         text = np.array([t for _, t in items], dtype=object)
-        first = np.array(firsts, dtype=np.int64).reshape(-1, 2)
         bucket = (mix(anchor) >> np.uint64(8)) % np.uint64(blocks)
         none = np.zeros(0, np.int64)
         rows = [
-            (int(k), key[0], at, anchor[at].view(np.int64), first[at, 0], first[at, 1], none, text[at])
-            for k in np.unique(bucket) for at in (np.flatnonzero(bucket == k),)
+            (int(k), key[0], x, anchor[x].view(np.int64), first[x, 0], first[x, 1], none, text[x])
+            for k in np.unique(bucket) for x in (np.flatnonzero(bucket == k),)
         ]
-        at, row, first, width = map(np.array, members)
-        rows.append((blocks + key[0], key[0], at, none, row, first, width, []))
+        rows.append((blocks + key[0], key[0], at, none, row, start, width, []))
         return pd.DataFrame(rows, columns=columns)
 
     def judge(key: tuple, b: pd.DataFrame) -> pd.DataFrame:
@@ -215,7 +215,6 @@ def remove_repeats(docs: DataFrame, symbols: Symbols, id_col: str = "doc_id", te
         own = order[np.searchsorted(item[order], np.arange(len(items)))]
         keys = np.array([a for a, _ in items], dtype=np.int64)
         found = symbols.later([t for _, t in items], keys, place[own], start[own])
-        found = [x.tobytes() for x in found]
         copy = symbols.copies(place, own[item])
         rows, i = [], 0
         for block, local, here in zip(b["block"], b["item"], each, strict=True):
@@ -225,37 +224,42 @@ def remove_repeats(docs: DataFrame, symbols: Symbols, id_col: str = "doc_id", te
 
     def removed(key: tuple, b: pd.DataFrame, verdicts: pd.DataFrame) -> pd.DataFrame:
         later: dict[int, bytes] = {}
-        where = np.zeros((4, 0), np.int64)
+        where = [np.zeros((4, 0), np.int64)]
         for item, row, start, width, flags in zip(*(verdicts[c] for c in ("item", "place", "start", "width", "later")), strict=True):
             if len(flags):
                 later.update(zip(item.tolist(), flags, strict=True))
             else:
-                where = np.hstack([where, np.array([item, row, start, width], dtype=np.int64)])
+                where.append(np.array([item, row, start, width], dtype=np.int64))
         raw, ids, _, b = ordered(b)
-        edges: dict[int, list[tuple[int, int]]] = {}
+        where = np.hstack(where)
         item, row, start, width = where[:, np.argsort(where[0], kind="stable")]
-        bounds = np.flatnonzero(np.diff(item, prepend=-1, append=-1)) if len(item) else []
-        for i, j in zip(bounds[:-1], bounds[1:], strict=True):
-            flags, n = later[int(item[i])], int(width[i])
-            some = np.flatnonzero(np.diff(np.frombuffer(flags, bool), prepend=False, append=False)).reshape(-1, 2).tolist()
-            copy = symbols.copies(ids[row[i:j]], np.zeros(j - i, np.int64))
-            for r, s, whole in zip(row[i:j].tolist(), start[i:j].tolist(), copy.tolist(), strict=True):
-                runs = ((0, n),) if whole or flags == ALL else some
-                edges.setdefault(r, []).extend((s + x, s + y + window - 1) for x, y in runs)
+        flags = [*map(later.__getitem__, item.tolist())]
+        whole = symbols.copies(ids[row], np.searchsorted(item, item)) | np.fromiter((f == ALL for f in flags), bool, len(flags))
+        # Runs of repeated windows: whole strings, and stretches of flags laid end to end with a gap between strings.
+        part = np.flatnonzero(~whole)
+        laid = np.frombuffer(b"\0".join([b"", *(flags[k] for k in part.tolist()), b""]), np.uint8)
+        begins = np.cumsum(width[part] + 1) - width[part]
+        x, y = np.flatnonzero(np.diff(laid)).reshape(-1, 2).T + 1
+        of = np.searchsorted(begins, x, "right") - 1
+        runs = np.column_stack([
+            np.concatenate([row[whole], row[part[of]]]),
+            np.concatenate([start[whole], start[part[of]] + x - begins[of]]),
+            np.concatenate([start[whole] + width[whole], start[part[of]] + y - begins[of]]) + window - 1,
+        ])
+        runs = runs[np.lexsort((runs[:, 1], runs[:, 0]))]
+        # Runs that touch make one span. The row's number in the high bits keeps documents apart.
+        high = runs[:, 0] << 40
+        end = np.maximum.accumulate(high + runs[:, 2]) if len(runs) else high
+        new = np.flatnonzero(np.diff((high + runs[:, 1] > np.append(-1, end[:-1])[: len(runs)]).cumsum(), prepend=0))
+        spans: dict[int, list[tuple[int, int]]] = {}
+        last = np.append(new[1:], len(runs)) - 1
+        for r, i, j in zip(runs[new, 0].tolist(), runs[new, 1].tolist(), (end[last] - high[last]).tolist() if len(new) else [], strict=True):
+            spans.setdefault(r, []).append((i, j))
         rows = []
         for r, (doc_id, t) in enumerate(zip(b["doc_id"].astype("Int64"), raw, strict=True)):
-            parts = symbols.parts(t)
-            kept, at, gone, spans = [], 0, 0, 0
-            for x, y in sorted(edges.get(r, ())):
-                if x > at or not spans:
-                    kept.append(parts[at:x])
-                    spans += 1
-                    gone += y - x
-                elif y > at:
-                    gone += y - at
-                at = max(at, y)
-            kept.append(parts[at:])
-            rows.append((doc_id, len(parts), gone, spans, symbols.join(kept)))
+            parts, gone = symbols.parts(t), spans.get(r, [])
+            stays = zip([0, *(j for _, j in gone)], [*(i for i, _ in gone), len(parts)], strict=True)
+            rows.append((doc_id, len(parts), sum(j - i for i, j in gone), len(gone), symbols.join([parts[i:j] for i, j in stays])))
         return pd.DataFrame(rows, columns=["doc_id", "n_symbols", "n_removed", "n_spans", "kept"]).astype({"doc_id": "Int64"})
 
     reports = dealt.groupBy("block").applyInPandas(report, "bucket long, block long, anchors binary, times binary")

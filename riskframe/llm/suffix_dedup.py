@@ -54,13 +54,16 @@ def window_groups(texts: list[bytes], window: int) -> tuple[np.ndarray, np.ndarr
     collection once for every remainder of its length, so that every byte
     starts one suffix, and needs that many times fewer rounds.
     """
-    width = next(w for w in (5, 4, 3, 2, 1) if window % w == 0)
+    width = next(w for w in (10, 5, 4, 2, 1) if window % w == 0)
     size = np.array([len(t) for t in texts])
-    flat = np.frombuffer(b"".join(texts) + bytes(width), np.uint8)
-    value = np.zeros(len(flat) - width, np.int64)
-    for k in range(width):
-        value = value << 8 | flat[k : k + len(value)]
-    used, codes = np.unique(value, return_inverse=True)
+    codes, wide, used = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64), 1, range(256)
+    while wide < width:
+        # The next few codes side by side, numbered again in the same order.
+        more = next(k for k in (5, 4, 2) if width // wide % k == 0) if wide == 1 else width // wide
+        ahead = np.concatenate([codes, np.zeros(wide * (more - 1), np.int64)])
+        codes = sum(ahead[k * wide : k * wide + len(codes)] * len(used) ** (more - 1 - k) for k in range(more))
+        used, codes = np.unique(codes, return_inverse=True)
+        wide *= more
     codes = (codes + 1).astype(np.min_scalar_type(len(used) + 1))
     ends, cut = np.cumsum(size), np.arange(width)
     count = ((size[:, None] - cut) // width).clip(0).ravel()
@@ -118,8 +121,9 @@ class ByteSymbols(Symbols):
     def join(self, runs: list[bytes]) -> bytes:
         return b"".join(runs)
 
-    def later(self, texts: list[bytes], anchors: np.ndarray, place: np.ndarray, start: np.ndarray) -> list[np.ndarray]:
-        out = [np.zeros(len(t) - self.window + 1, bool) for t in texts]
+    def later(self, texts: list[bytes], anchors: np.ndarray, place: np.ndarray, start: np.ndarray) -> list[bytes]:
+        ends = np.cumsum([0] + [len(t) - self.window + 1 for t in texts])
+        out = np.zeros(ends[-1], bool)
         order = np.argsort(anchors, kind="stable")
         # Equal windows have equal anchors, so strings part between two anchors.
         edges = np.append(np.flatnonzero(np.diff(anchors[order], prepend=anchors[order[:1]] - 1)), len(order))
@@ -132,9 +136,9 @@ class ByteSymbols(Symbols):
             owner = some[string]
             first = np.lexsort((start[owner] + offset, place[owner], group))
             repeat = first[1:][group[first[1:]] == group[first[:-1]]]
-            for k, o in zip(owner[repeat].tolist(), offset[repeat].tolist(), strict=True):
-                out[k][o] = True
-        return out
+            out[ends[owner[repeat]] + offset[repeat]] = True
+        flags = out.tobytes()
+        return [flags[i:j] for i, j in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 100) -> DataFrame:

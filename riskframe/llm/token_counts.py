@@ -22,7 +22,7 @@ from riskframe.llm.words import id_and_text
 
 SPACE = "▁"
 #: Words whose counts a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 def piece_scores(model: bytes) -> dict[str, int]:
