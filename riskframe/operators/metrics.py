@@ -50,9 +50,11 @@ def roc_auc(df: DataFrame, score: str, label: str, bad_label: int = 1) -> DataFr
     """Exact AUC: P(score of a bad row > score of a good row) + 0.5 P(equal)."""
     curve = score_curve(df, score, label, bad_label)
     # Bad rows at this score outrank the good rows below it; ties count half.
-    pairs = F.col("bad") * (F.col("cum_good") - F.col("good")) + 0.5 * F.col("good") * F.col("bad")
+    # Products of two counts can exceed a long, so they are doubles.
+    bad = F.col("bad").cast("double")
+    pairs = bad * (F.col("cum_good") - F.col("good")) + 0.5 * bad * F.col("good")
     return curve.agg(
-        F.try_divide(F.sum(pairs), F.first("tot_bad") * F.first("tot_good")).alias("auc")
+        F.try_divide(F.sum(pairs), F.first("tot_bad").cast("double") * F.first("tot_good")).alias("auc")
     )
 
 
@@ -75,9 +77,10 @@ def roc_auc_binned(df: DataFrame, score: str, label: str, bins: int = 1000, bad_
         F.count_if(F.col(label) != bad_label).alias("good"),
     )
     w = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    pairs = F.col("bad") * F.coalesce(F.sum("good").over(w), F.lit(0)) + 0.5 * F.col("bad") * F.col("good")
+    bad = F.col("bad").cast("double")
+    pairs = bad * F.coalesce(F.sum("good").over(w), F.lit(0)) + 0.5 * bad * F.col("good")
     return per_bin.select(pairs.alias("_p"), "bad", "good").agg(
-        F.try_divide(F.sum("_p"), F.sum("bad") * F.sum("good")).alias("auc")
+        F.try_divide(F.sum("_p"), F.sum("bad").cast("double") * F.sum("good")).alias("auc")
     )
 
 

@@ -61,11 +61,11 @@ def intake_reasons(apps: DataFrame, known_codes: DataFrame) -> DataFrame:
     """Normalise branch codes and mark each application with its first failing rule.
 
     ``known_codes`` holds one column ``branch_code`` of normalised codes; the
-    branch list is a fixed reference table, so the lookup is a broadcast join.
+    branch list is small, so Spark normally sends it to every task by itself.
     """
     known = known_codes.select("branch_code", F.lit(True).alias("_known")).dropDuplicates(["branch_code"])
     df = apps.withColumn("branch_code", normalise_code("branch_code")).join(
-        F.broadcast(known), "branch_code", "left"
+        known, "branch_code", "left"
     )
     bureau = F.lit(False)
     for c in ["late_30_59", "late_60_89", "late_90"]:

@@ -12,15 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A decimal number: optional sign, digits with an optional fraction (or a bare fraction).
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGER = r"^[+-]?[0-9]+$"
+# A decimal number: optional sign, digits with an optional fraction (or a bare fraction), optional exponent.
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def strip_cr(line: str | Column) -> Column:
     """Remove one trailing carriage return."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def parse_tsv(lines: DataFrame, names: list[str], types: list[str], missing: str = "?") -> DataFrame:
@@ -38,12 +38,14 @@ def parse_tsv(lines: DataFrame, names: list[str], types: list[str], missing: str
 
     good = (text != "") & (F.size(fields) == len(names)) & F.forall(fields, ok_field)
     df = lines.select("file_name", "line_no", fields.alias("_f"), good.alias("_ok"))
-    values = []
+    values, ok = [], F.col("_ok")
     for i, (n, t) in enumerate(zip(names, types)):
         raw = F.get(F.col("_f"), i)
-        v = F.when(F.col("_ok") & (raw != F.lit(missing)), raw.cast("double").cast(t))
-        values.append(v.alias(n))
-    return df.select("file_name", "line_no", (~F.col("_ok")).alias("is_bad"), *values)
+        v = F.when(F.col("_ok") & (raw != F.lit(missing)), raw.try_cast("double").try_cast(t))
+        values.append((n, v))
+        # A number outside its type's range makes the line bad.
+        ok = ok & ((raw == F.lit(missing)) | v.isNotNull())
+    return df.select("file_name", "line_no", (~ok).alias("is_bad"), *[F.when(ok, v).alias(n) for n, v in values])
 
 
 # Commas that are followed by an even number of double quotes lie outside quoted fields.
@@ -89,8 +91,9 @@ def parse_csv_with_header(
         raw = F.trim(F.try_element_at(F.col("_f"), F.when(pos > 0, pos)))
         is_missing = raw.isNull() | raw.isin(*missing)
         pattern = INTEGER if typ == "int" else DECIMAL
-        checks.append((pos > 0) & (is_missing | raw.rlike(pattern)))
-        cols[renames.get(name, name)] = F.when(~is_missing, raw.cast("double").cast(typ))
+        value = F.when(raw.rlike(pattern), raw.try_cast("double").try_cast(typ))
+        checks.append((pos > 0) & (is_missing | value.isNotNull()))
+        cols[renames.get(name, name)] = F.when(~is_missing, value)
     good = checks[0]
     for c in checks[1:]:
         good = good & c

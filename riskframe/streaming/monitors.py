@@ -23,16 +23,18 @@ from riskframe.sources.tables import table_path
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``base_dir`` with the table's own schema."""
+    """Stream the Parquet files of table ``name`` in ``base_dir`` with the table's own schema.
+
+    The table is one file or a folder of part files; files that are added to
+    the folder later are picked up by the next run.
+    """
     path = table_path(base_dir, name)
-    schema = spark.read.parquet(path).schema
+    table = spark.read.parquet(path)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     folder, file_name = path.rsplit("/", 1)
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_name)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    if any(f.endswith(f"/{file_name}") for f in table.inputFiles()):
+        return reader.option("pathGlobFilter", file_name).parquet(folder)
+    return reader.parquet(path)
 
 
 def monthly_branch_counts(apps: DataFrame) -> DataFrame:

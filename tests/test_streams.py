@@ -28,3 +28,16 @@ def test_stream_counts_equal_batch_counts(spark, tiny_dir):
     stream = monitors.application_intake_stream(spark, tiny_dir, out_dir=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     assert _rows(batch) == _rows(stream.select(*batch.columns))
     assert stream.agg(F.sum("n_apps")).collect()[0][0] == apps.select("app_id").distinct().count()
+
+
+def test_folder_tables_and_files_added_between_runs(spark, tiny_dir):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    apps = spark.read.parquet(f"{tiny_dir}/credit_applications.parquet")
+    parts = apps.randomSplit([1.0, 1.0, 1.0, 1.0], seed=1)
+    table = f"{base}/credit_applications.parquet"
+    for part in parts[:3]:
+        part.coalesce(1).write.mode("append").parquet(table)
+    assert _rows(monitors.application_intake_stream(spark, base, out_dir=out)) == _rows(monitors.monthly_branch_counts(spark.read.parquet(table)))
+    parts[3].coalesce(1).write.mode("append").parquet(table)
+    assert _rows(monitors.application_intake_stream(spark, base, out_dir=out)) == _rows(monitors.monthly_branch_counts(apps))

@@ -161,28 +161,18 @@ def test_regression_split_spread_rule(spark):
     assert root.is_leaf
 
 
-LOANS = [
-    # made up for the test: (age_band, has_job, owns_house, credit_rating, approved)
-    ("youth", "no", "no", "common", 0), ("youth", "no", "no", "good", 0), ("youth", "yes", "no", "good", 1),
-    ("youth", "yes", "yes", "common", 1), ("youth", "no", "no", "common", 0), ("middle", "no", "no", "common", 0),
-    ("middle", "no", "no", "good", 0), ("middle", "yes", "yes", "good", 1), ("middle", "no", "yes", "very good", 1),
-    ("middle", "no", "yes", "very good", 1), ("old", "no", "yes", "very good", 1), ("old", "no", "yes", "good", 1),
-    ("old", "yes", "no", "good", 1), ("old", "yes", "no", "very good", 1), ("old", "no", "no", "common", 0),
-]
-
-
-def test_id3_on_small_loan_table(spark):
-    cols = ["age_band", "has_job", "owns_house", "credit_rating"]
-    df = spark.createDataFrame(LOANS, "age_band string, has_job string, owns_house string, credit_rating string, approved int")
-    root = multiway.grow_id3(df, cols, "approved", min_rows=0, stop_share=1.0)
-    assert root.feature == "owns_house"
-    no_house = root.children["no"]
-    assert no_house.feature == "has_job"
-    assert all(c.is_leaf for c in no_house.children.values())
-    pred = df.select(multiway.predict_expression(root).alias("p"), "approved").collect()
-    assert all(r["p"] == r["approved"] for r in pred)
-    # an unseen value stops at the root and takes its majority
-    unseen = spark.createDataFrame([("old", "no", "maybe", "good", 1)], df.schema)
+def test_id3_learns_a_rule_over_two_attributes(spark):
+    # Every combination once: a parcel ships if it is light, or else if its zone is near.
+    parcels = [(w, z, s, int(w == "light" or z == "near")) for w in ("light", "heavy") for z in ("near", "far", "sea") for s in ("box", "tube")]
+    df = spark.createDataFrame(parcels, "weight string, zone string, shape string, ships int")
+    root = multiway.grow_id3(df, ["zone", "shape", "weight"], "ships", min_rows=0, stop_share=1.0)
+    assert root.feature == "weight"
+    assert root.children["light"].is_leaf
+    assert root.children["heavy"].feature == "zone"
+    found = df.select(multiway.predict_expression(root).alias("p"), "ships").collect()
+    assert all(r["p"] == r["ships"] for r in found)
+    # An unseen value stops at the root and takes its majority.
+    unseen = spark.createDataFrame([("none", "near", "box", 1)], df.schema)
     assert unseen.select(multiway.predict_expression(root).alias("p")).collect()[0]["p"] == root.prediction
 
 
