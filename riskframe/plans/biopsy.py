@@ -57,11 +57,9 @@ def fit_biopsy_network(spark: SparkSession, base_dir: str) -> neural.Network:
 
     def fit():
         train = _prepared(spark, base_dir).where(F.col("split") == "train")
-        start = neural.init_network(N_FEATURES, 20, 1, "sigmoid", seed=10)
-        return neural.fit(
-            train, "x", "y", F.col("sample_id"), start, batches=30000, batch=100, rate=0.005, decay=0.001,
-            rounds=30,
-        )
+        # Unscaled inputs saturate the hidden units of some starts, so the best of eight is kept.
+        starts = [(neural.init_network(N_FEATURES, 20, 1, "sigmoid", seed=seed), 0.005) for seed in range(10, 18)]
+        return neural.fit(train, "x", "y", F.col("sample_id"), starts, batches=30000)
 
     return fitted.remember(spark, ("biopsy_network", base_dir), fit)
 

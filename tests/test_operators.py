@@ -191,4 +191,5 @@ def test_tsv_and_csv_parsers_on_odd_lines(spark):
     assert (out[2]["is_bad"], out[2]["n"], out[2]["x"]) == (False, 1, 2.5)
     assert out[3]["is_bad"] and out[5]["is_bad"] and out[6]["is_bad"]
     assert (out[4]["is_bad"], out[4]["n"], out[4]["x"]) == (False, None, None)
-    assert (out[7]["is_bad"], out[7]["n"]) == (True, None)
+    # An exponent is part of a double.
+    assert (out[7]["is_bad"], out[7]["n"], out[7]["x"]) == (False, 7, 1000.0)
