@@ -18,7 +18,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskframe.llm.samples import labelled_sample
 from riskframe.llm.words import as_bytes, id_and_text
