@@ -16,8 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
-from zlib import crc32
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,37 +25,67 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.words import as_bytes, id_and_text
+from riskframe.llm.words import as_bytes, id_and_text, mix
 
 FEATURES, CHUNK = 1 << 14, 1 << 10
 GRID = 4
-#: Words of a long text that are worked on at once.
-LONG = 48 * 1000
-_PARTS = bytes(32 if b < 48 or 57 < b < 65 or 90 < b < 97 or 122 < b < 128 else b for b in range(256))
+#: Bytes of short texts, and passages of a long one, that are worked on at once.
+TOGETHER, LONG = 1 << 17, 1000
+#: ASCII letters in lower case; a blank for every other ASCII sign but digits.
+_PARTS = bytes(b + 32 if 65 <= b <= 90 else 32 if b < 48 or 57 < b < 97 or 122 < b < 128 else b for b in range(256))
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def words_of(text: str | None) -> list[bytes]:
-    return as_bytes(text).lower().translate(_PARTS).split()
+    return as_bytes(text).translate(_PARTS).split()
 
 
-def features_of(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(crc32, words), np.int64, len(words)) % FEATURES
+class Words(NamedTuple):
+    """Words of a few texts: where each begins and ends in ``raw``, its feature, and each text's end among them."""
+
+    raw: bytes
+    start: np.ndarray
+    end: np.ndarray
+    feature: np.ndarray
+    text_ends: np.ndarray
+
+
+def read_words(texts: list[bytes]) -> Words:
+    """Find all words at once; a feature hashes a word's first and last eight bytes and its length."""
+    raw = b"".join([b" " * 8, b" ".join(texts).translate(_PARTS), b" " * 8])
+    solid = np.frombuffer(raw, np.uint8) != 32
+    edges = np.flatnonzero(solid[1:] != solid[:-1]) + 1
+    start, end = edges[::2], edges[1::2]
+    eight, size = np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,)), end - start
+    last = np.where(size > 8, eight[end - 8], 0) + size.astype(np.uint64)
+    feature = mix((eight[start] & _FIRST_BYTES[np.minimum(size, 8)]) + mix(last)) % np.uint64(FEATURES)
+    return Words(raw, start, end, feature.astype(np.int32), np.searchsorted(start, 8 + np.cumsum([len(t) + 1 for t in texts])))
+
+
+def grouped(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+    """Encoded texts, as many at a time as make up ``TOGETHER`` bytes."""
+    held, size = [], 0
+    for text in texts:
+        held.append(as_bytes(text))
+        size += len(held[-1])
+        if size >= TOGETHER:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def passages(texts: Iterable[str | None], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(word feature, passage number, first words) for the passages of a few texts, or of a part of a long one, at a time."""
-    held, words = [], 0
-    for text in chain(texts, [None]):
-        found = features_of(words_of(text)).astype(np.int32)
-        held += [found[at : at + LONG] for at in range(0, len(found), LONG)]
-        words += len(found)
-        if held and (words >= LONG or text is None):
-            for part in ([x] for x in held) if words > 2 * LONG else [held]:
-                edges = [np.arange(0, len(x), size) for x in part]
-                first = np.concatenate([e + n for e, n in zip(edges, np.cumsum([0] + [len(x) for x in part]), strict=False)])
-                word = np.concatenate(part)
-                yield word, np.repeat(np.arange(len(first), dtype=np.int32), np.diff(first, append=len(word))), first
-            held, words = [], 0
+    """(word feature, passage number, first words) for up to ``LONG`` passages at a time."""
+    for group in grouped(texts):
+        _, _, _, feature, ends = read_words(group)
+        n, begin = len(feature), np.append(0, ends[:-1])
+        first = np.flatnonzero((np.arange(n) - np.repeat(begin, ends - begin)) % size == 0)
+        for at in range(0, len(first), LONG):
+            edges = first[at : at + LONG]
+            word = feature[edges[0] : first[at + LONG] if at + LONG < len(first) else n]
+            edges = edges - edges[0]
+            yield word, np.repeat(np.arange(len(edges), dtype=np.int32), np.diff(edges, append=len(word))), edges
 
 
 def _test_matrix(rank: int) -> np.ndarray:
@@ -81,7 +110,8 @@ def latent_words(docs: DataFrame, rank: int = 64, passage: int = 48, fitted_on:
         for b in batches:
             for used in (False, True):
                 for word, row, edges in passages(b["text"][b["drawn"] == used], passage):
-                    total[wide] += np.bincount(np.unique(row * np.int32(FEATURES) + word) % FEATURES, minlength=FEATURES)
+                    found = np.sort(row * np.int32(FEATURES) + word)
+                    total[wide] += np.bincount(found[np.diff(found, prepend=-1) != 0] % FEATURES, minlength=FEATURES)
                     total[wide + 1, 0] += len(edges)
                     if used:
                         latent = np.add.reduceat(test[word], edges, axis=0)[row]
@@ -146,38 +176,40 @@ class Finder:
             width = GRID * max(1, round(1.35 ** round(np.log(len(item.words)) / np.log(1.35)) / GRID))
             self.groups.setdefault(width, []).append(k)
         self.vectors = {
-            width: np.array([self._unit(latent[features_of(items[k].words)].sum(axis=0)) for k in ks]) for width, ks in self.groups.items()
+            width: self._unit(np.array([latent[read_words(items[k].words).feature].sum(axis=0) for k in ks])) for width, ks in self.groups.items()
         }
 
     @staticmethod
     def _unit(v: np.ndarray) -> np.ndarray:
-        return v / np.sqrt(np.maximum(np.einsum("...i,...i->...", v, v), 1e-12))[..., None]
+        return v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-6)
 
-    def find(self, texts: list[str | None]) -> list[tuple]:
+    def find(self, texts: list[bytes]) -> list[tuple]:
         """(text number, item_id, similarity, common, answer) of each item in each text, by its best window."""
-        words = [words_of(t) for t in texts]
-        ends = np.cumsum([len(w) for w in words])
-        words = [w for ws in words for w in ws]
-        n = len(words)
+        raw, begin, end, feature, ends = read_words(texts)
+        n = len(feature)
         if not n:
             return []
         # Windows begin and end at every fourth word; the row behind the last feature is zero.
-        feature = np.append(features_of(words), np.full(-n % GRID, FEATURES))
-        sums = np.zeros((len(feature) // GRID + 1, self.latent.shape[1]), np.float32)
-        np.cumsum(sum(self.latent[feature[k::GRID]] for k in range(GRID)), axis=0, out=sums[1:])
+        feature = np.append(feature, np.full(-n % GRID, FEATURES))
+        size = len(feature) // GRID
+        sums = np.zeros((size + 1 + max(self.groups) // GRID, self.latent.shape[1]), np.float32)
+        np.cumsum(np.add.reduce([self.latent[feature[k::GRID]] for k in range(GRID)]), axis=0, out=sums[1 : size + 1])
+        sums[size + 1 :] = sums[size]
         best: dict[tuple[int, int], tuple] = {}
         for width, ks in self.groups.items():
             # A window may reach into the next text; it belongs to the one that holds its middle.
-            start = np.arange(0, len(sums) - 1, max(1, width // GRID // 3))
-            near = self._unit(sums[np.minimum(start + width // GRID, len(sums) - 1)] - sums[start]) @ self.vectors[width].T
-            start *= GRID
-            at = np.flatnonzero(near.ravel() >= self.close)
+            step, wide = max(1, width // GRID // 3), width // GRID
+            window = sums[wide : wide + size : step] - sums[:size:step]
+            length = np.sqrt(np.maximum(np.einsum("ij,ij->i", window, window), 1e-12))
+            near = window @ self.vectors[width].T
+            at = np.flatnonzero(near >= self.close * length[:, None])
             row, item = at // len(ks), at % len(ks)
+            start, near = np.arange(0, size, step) * GRID, near.ravel()[at] / length[row]
             text = np.searchsorted(ends, np.minimum(start[row] + width // 2, n - 1), "right")
             first = np.maximum(start[row] - width // 2, np.append(0, ends)[text])
             last = np.minimum(start[row] + 2 * width, ends[text])
-            for t, k, i, j, s in zip(text.tolist(), item.tolist(), first.tolist(), last.tolist(), near.ravel()[at].tolist(), strict=True):
-                if (found := self.check(ks[k], words[i:j])) and (*found, s) > best.get((t, ks[k]), (0.0, 0.0, 0.0)):
+            for t, k, i, j, s in zip(text.tolist(), item.tolist(), first.tolist(), last.tolist(), near.tolist(), strict=True):
+                if (found := self.check(ks[k], raw[begin[i] : end[j - 1]].split())) and (*found, s) > best.get((t, ks[k]), (0.0, 0.0, 0.0)):
                     best[t, ks[k]] = (*found, s)
         return [(t, self.items[k].item_id, s, common, answer) for (t, k), (common, answer, s) in best.items()]
 
@@ -223,8 +255,10 @@ def find_leaks(
         finder = Finder([Item(*i) for i in listed], vectors, close, least_common, least_answer)
         for b in batches:
             ids = b["doc_id"].astype("Int64")
-            for at in range(0, len(b), 100):
-                rows = [(ids.iloc[at + t], *r) for t, *r in finder.find([*b["text"].iloc[at : at + 100]])]
+            at = 0
+            for group in grouped(b["text"]):
+                rows = [(ids.iloc[at + t], *r) for t, *r in finder.find(group)]
+                at += len(group)
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "similarity", "common", "answer"]).astype({"doc_id": "Int64", "item_id": "Int64"})
 
     return texts.mapInPandas(searched, "doc_id long, item_id long, similarity double, common double, answer double")
