@@ -511,15 +511,30 @@ def _assembled(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=COLIC_FINDINGS, outputCol="features").transform(df)
 
 
+def _with_folds(df: DataFrame) -> DataFrame:
+    """Add ``fold``, a portable hash of the exam id that does not depend on partitioning."""
+    return df.withColumn("fold", (portable_hash(FOLD_SALT, "exam_id") % N_FOLDS).cast("int"))
+
+
 def cart_fit_min_leaf(spark: SparkSession, base_dir: str) -> DataFrame:
-    """MLlib Gini tree of outcome, depth <= 5, >= 5 training rows per leaf; class of each test exam."""
+    """MLlib Gini tree of outcome, depth <= 5, >= 5 training rows per leaf; class of each test exam.
+
+    Depth and leaf size are those with the best accuracy over folds of the training exams.
+    """
     from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
-    train = _assembled(training(spark, base_dir)).withColumn("label", (F.col("outcome") - 1).cast("double"))
+    train = _with_folds(_assembled(training(spark, base_dir)).withColumn("label", (F.col("outcome") - 1).cast("double"))).cache()
     # Fine threshold bins bring MLlib close to an exact threshold search.
-    model = DecisionTreeClassifier(
-        impurity="gini", maxDepth=5, minInstancesPerNode=5, maxBins=LIBRARY_MAX_BINS, seed=7
-    ).fit(train)
+    tree = DecisionTreeClassifier(impurity="gini", maxBins=LIBRARY_MAX_BINS, seed=7)
+    grid = ParamGridBuilder().addGrid(tree.maxDepth, [2, 3, 5]).addGrid(tree.minInstancesPerNode, [5, 25]).build()
+    search = CrossValidator(
+        estimator=tree, estimatorParamMaps=grid, evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
+        numFolds=N_FOLDS, foldCol="fold", parallelism=4,
+    )
+    model = search.fit(train).bestModel
+    train.unpersist()
     test = model.transform(_assembled(testing(spark, base_dir)))
     return test.select("exam_id", (F.col("prediction") + 1).cast("int").alias("prediction"))
 
@@ -573,7 +588,7 @@ def grid_search_cv(spark: SparkSession, base_dir: str) -> DataFrame:
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
     train = _assembled(training(spark, base_dir)).withColumn("label", F.col("y").cast("double"))
-    train = train.withColumn("fold", (portable_hash(FOLD_SALT, "exam_id") % N_FOLDS).cast("int")).cache()
+    train = _with_folds(train).cache()
     test = _assembled(testing(spark, base_dir)).withColumn("label", F.col("y").cast("double"))
     evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
     rows = []
