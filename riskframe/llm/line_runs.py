@@ -5,7 +5,8 @@ that prefix doubling gives them: a run of 2k lines is named by the names of its
 two halves. Suffixes with one name share that many first lines and are an
 interval of the suffix array. Of every such interval the first suffix stays,
 and the run at each later one is deleted. Runs longer than the least length
-are found whole, as runs that overlap.
+are found whole, as runs that overlap. A long line is a run of its own, since
+many texts have a whole passage on one line.
 
 First means smallest id, then first line. A null text stays null; rows with a
 null id come first. Rows alike in id and text are treated as one document.
@@ -13,10 +14,13 @@ null id come first. Rows alike in id and text are treated as one document.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NO_ID = -(1 << 63)
+#: Scripts without blanks between words; each of their characters counts as a word.
+_UNPARTED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+WORD = rf"[{_UNPARTED}]|[^\s{_UNPARTED}]++"
 
 
 def _line_name(x: Column) -> Column:
@@ -43,40 +47,54 @@ def run_names(docs: DataFrame, least_lines: int) -> DataFrame:
 
 
 def drop_repeated_runs(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_lines: int = 2, least_chars: int = 20
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_lines: int = 2, least_chars: int = 20, least_words: int = 50
 ) -> DataFrame:
     """``docs`` with later copies of repeated line runs deleted from the text.
 
     A run counts from ``least_lines`` lines on, which together hold about
-    ``least_chars`` characters or more. All columns stay, and a struct
-    ``removal`` of ``n_lines`` and ``n_removed`` follows them.
+    ``least_chars`` characters or more. A single line counts from
+    ``least_words`` words on. All columns stay, and a struct ``removal`` of
+    ``n_lines`` and ``n_removed`` follows them.
     """
     whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row")).select(
         "row", F.coalesce(F.col(f"row.`{id_col}`").cast("long"), F.lit(NO_ID)).alias("place"),
         F.col(f"row.`{text_col}`").cast("string").alias("text"),
     ).withColumn("mark", F.xxhash64("text"))
+
+    def run(line: Column, n: int, name: Column) -> Column:
+        return F.struct(line.alias("line"), F.lit(n).alias("n"), name["a"].alias("a"), name["b"].alias("b"))
+
+    def is_long(x: Column) -> Column:
+        return F.when(F.length(x) >= least_words, F.regexp_count(x, F.lit(WORD)) >= least_words).otherwise(False)
+
+    fixed = F.transform("names", lambda x, i: F.when(x["size"] >= least_chars, run(i, least_lines, x)))
+    long = F.transform("lines", lambda x, i: F.when(is_long(x), run(i, 1, _line_name(x))))
     starts = (
         run_names(whole.select("place", "mark", F.split("text", "\n", -1).alias("lines")), least_lines)
-        .select("place", "mark", F.posexplode("names").alias("line", "name"))
-        .where(F.col("name.size") >= least_chars)
-        .select("place", "mark", "line", F.col("name.a").alias("a"), F.col("name.b").alias("b"))
+        .select("place", "mark", F.explode(F.concat(fixed, long)).alias("run")).where("run IS NOT NULL")
+        .select("place", "mark", "run.*")
     )
     at = F.struct("place", "mark", "line")
     intervals = starts.groupBy("a", "b").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first <> last")
+    # Lines between one deleted run and the next stay.
+    before = Window.partitionBy("place", "mark").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    end = F.col("line") + F.col("n")
     later = (
         starts.join(intervals.select("a", "b", "first"), ["a", "b"]).where(at > F.col("first"))
-        .groupBy("place", "mark").agg(F.sort_array(F.collect_set("line")).alias("starts"))
+        .withColumn("done", F.coalesce(F.max(end).over(before), F.lit(0)))
+        .groupBy("place", "mark").agg(
+            F.sort_array(F.collect_list(F.when(F.col("line") > F.col("done"), F.struct(F.col("done").alias("a"), (F.col("line") - F.col("done")).alias("n"))))).alias("gaps"),
+            F.max(end).alias("end"),
+        )
     )
-    # Lines between one deleted run and the next stay.
-    ends = F.concat(F.array(F.lit(0)), F.transform("starts", lambda s: s + least_lines))
-    stays = F.zip_with(ends, F.concat("starts", F.array(F.size("lines"))), lambda a, b: F.struct(a.alias("a"), F.greatest(b - a, F.lit(0)).alias("n")))
+    stays = F.concat("gaps", F.array(F.struct(F.col("end").alias("a"), (F.size("lines") - F.col("end")).alias("n"))))
     kept = F.flatten(F.transform("stays", lambda s: F.slice("lines", s["a"] + 1, s["n"])))
     lines = F.coalesce(F.size("lines"), F.lit(0))
     return (
         whole.join(later, ["place", "mark"], "left")
         .withColumn("lines", F.split("text", "\n", -1))
-        .withColumn("stays", F.when(F.col("starts").isNotNull(), stays))
-        .withColumn("kept", F.when(F.col("starts").isNotNull(), kept))
+        .withColumn("stays", F.when(F.col("end").isNotNull(), stays))
+        .withColumn("kept", F.when(F.col("end").isNotNull(), kept))
         .select(
             *[(F.coalesce(F.array_join("kept", "\n"), F.col("text")) if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in docs.columns],
             F.struct(

@@ -100,6 +100,13 @@ def test_line_runs(spark, least):
     assert {r.doc_id: r.text for r in found.collect()} == expected
 
 
+def test_a_long_line_is_a_run(spark):
+    prose, spaced = " ".join(f"word{i}" for i in range(50)), "".join(chr(0x4E00 + i) for i in range(50))
+    rows = [(1, f"{prose}\nx"), (2, f"head\n{prose}\ntail"), (3, prose[:-7]), (4, f"y\n{prose[:-7]}"), (5, spaced), (6, f"z\n{spaced}"), (7, prose)]
+    found = {r.doc_id: (r.text, r.removal.n_removed) for r in line_runs.drop_repeated_runs(spark.createDataFrame(rows, SHAPE)).collect()}
+    assert found == {i: (t, 0) for i, t in rows} | {2: ("head\ntail", 1), 6: ("z", 1), 7: ("", 1)}
+
+
 def test_fingerprints_follow_the_majority_of_hashes():
     text = "The quick  brown\tFox jumps\nover É the lazy dog the quick brown fox"
     words = "".join(c.lower() if c.isascii() else c for c in text).split()
