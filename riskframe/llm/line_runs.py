@@ -4,9 +4,13 @@ The lines of all documents form one collection of suffixes, ordered by names
 that prefix doubling gives them: a run of 2k lines is named by the names of its
 two halves. Suffixes with one name share that many first lines and are an
 interval of the suffix array. Of every such interval the first suffix stays,
-and the run at each later one is deleted. Runs longer than the least length
-are found whole, as runs that overlap. A long line is a run of its own, since
-many texts have a whole passage on one line.
+and the run at each later one is deleted. A long line is a run of its own,
+since many texts have a whole passage on one line.
+
+A repeated run of any length goes whole, as it is covered by the shortest runs
+inside it that are long enough: those that grow from a line onwards, and those
+that grow backwards. Where the least number of lines holds too few characters,
+as in menus and verse, runs grow by further lines until they hold enough.
 
 First means smallest id, then first line. A null text stays null; rows with a
 null id come first. Rows alike in id and text are treated as one document.
@@ -28,30 +32,66 @@ def _line_name(x: Column) -> Column:
 
 
 def _named(x: Column, y: Column) -> Column:
-    """Name of a run from the names of two parts that cover it, in two independent hashes."""
+    """Name of a run from the names of its two parts, in two independent hashes."""
     return F.struct(
         F.xxhash64(x["a"], y["a"]).alias("a"), F.xxhash64(y["b"], x["b"]).alias("b"), (x["size"] + y["size"]).alias("size")
     )
 
 
 def run_names(docs: DataFrame, least_lines: int) -> DataFrame:
-    """Add ``names``: for each line, the name of the ``least_lines`` lines from there on."""
-    docs, known = docs.withColumn("names", F.transform("lines", _line_name)), 1
-    while known < least_lines:
-        step = min(known, least_lines - known)
-        last = F.greatest(F.size("names") - step, F.lit(0))
-        rest = F.slice("names", step + 1, last)
-        docs = docs.withColumn("names", F.zip_with(F.slice("names", 1, last), rest, _named))
-        known += step
+    """Add ``names``: for each line, the name of the ``least_lines`` lines from there on; and ``one``, that of the line."""
+
+    def joined(first: str, then: str, known: int) -> Column:
+        last = F.greatest(F.size(then) - known, F.lit(0))
+        return F.zip_with(F.slice(first, 1, last), F.slice(then, known + 1, last), _named)
+
+    docs, known = docs.withColumn("one", F.transform("lines", _line_name)).withColumn("names", F.col("one")), 1
+    for digit in f"{least_lines:b}"[1:]:
+        docs, known = docs.withColumn("names", joined("names", "names", known)), 2 * known
+        if digit == "1":
+            docs, known = docs.withColumn("names", joined("names", "one", known)), known + 1
     return docs
 
 
+def short_line_runs(solid: str, least_lines: int, least_chars: int, backwards: bool) -> Column:
+    """Runs of more than ``least_lines`` lines that hold ``least_chars`` characters only with their last line.
+
+    ``solid`` has the lines that aren't empty, with their places ``at``. At most
+    ``least_chars`` of them make up a run, however many empty ones lie between.
+    """
+
+    def add(run: Column, x: Column) -> Column:
+        gap = x["at"] - run["end"]
+        longer = F.struct(
+            F.xxhash64(run["a"], gap, x["a"]).alias("a"), F.xxhash64(x["b"], gap, run["b"]).alias("b"),
+            (run["size"] + x["size"]).alias("size"), x["at"].alias("end"),
+        )
+        return F.when(run["size"] >= least_chars, run).otherwise(longer)
+
+    def runs(x: Column, i: Column) -> Column:
+        alone = F.struct(x["a"].alias("a"), x["b"].alias("b"), x["size"].alias("size"), x["at"].alias("end"))
+        grown = F.when(x["size"] >= least_chars, alone).otherwise(F.aggregate(F.slice(solid, i + 2, F.lit(least_chars)), alone, add))
+        # A run may also begin at one of the empty lines before its first solid one.
+        empty = x["at"] - F.when(i > 0, F.get(F.col(solid), i - 1)["at"]).otherwise(-1) - 1
+
+        def begun(run: Column) -> Column:
+            least = F.greatest(F.lit(0), least_lines - (run["end"] - x["at"]))
+            return F.when((run["size"] >= least_chars) & (least <= empty), F.transform(F.sequence(least, F.greatest(least, empty)), lambda g: F.struct(
+                (F.size("lines") - 1 - run["end"] if backwards else x["at"] - g).alias("line"), (run["end"] - x["at"] + g + 1).alias("n"),
+                F.xxhash64(run["a"], g, F.lit(backwards)).alias("a"), F.xxhash64(run["b"], g, F.lit(backwards)).alias("b"),
+            )))
+
+        return F.flatten(F.filter(F.transform(F.array(grown), begun), lambda r: r.isNotNull()))
+
+    return F.flatten(F.transform(solid, runs))
+
+
 def drop_repeated_runs(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_lines: int = 2, least_chars: int = 20, least_words: int = 50
 ) -> DataFrame:
     """``docs`` with later copies of repeated line runs deleted from the text.
 
-    A run counts from ``least_lines`` lines on, which together hold about
+    A run counts from ``least_lines`` lines on, if all its lines together hold
     ``least_chars`` characters or more. A single line counts from
     ``least_words`` words on. All columns stay, and a struct ``removal`` of
     ``n_lines`` and ``n_removed`` follows them.
@@ -69,9 +109,14 @@ def drop_repeated_runs(
 
     fixed = F.transform("names", lambda x, i: F.when(x["size"] >= least_chars, run(i, least_lines, x)))
     long = F.transform("lines", lambda x, i: F.when(is_long(x), run(i, 1, _line_name(x))))
+    solid = F.filter(F.transform("one", lambda x, i: x.withField("at", i)), lambda x: x["size"] > 0)
+    mirrored = F.reverse(F.transform("solid", lambda x: x.withField("at", F.size("lines") - 1 - x["at"])))
     starts = (
         run_names(whole.select("place", "mark", F.split("text", "\n", -1).alias("lines")), least_lines)
-        .select("place", "mark", F.explode(F.concat(fixed, long)).alias("run")).where("run IS NOT NULL")
+        .withColumn("solid", solid).withColumn("mirrored", mirrored)
+        .select("place", "mark", F.explode(F.concat(
+            fixed, long, short_line_runs("solid", least_lines, least_chars, False), short_line_runs("mirrored", least_lines, least_chars, True)
+        )).alias("run")).where("run IS NOT NULL")
         .select("place", "mark", "run.*")
     )
     at = F.struct("place", "mark", "line")

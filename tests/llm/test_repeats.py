@@ -79,8 +79,8 @@ def test_empty_tables(spark):
     assert line_runs.drop_repeated_runs(docs).count() == 0
 
 
-@pytest.mark.parametrize("least", [1, 2, 3])
-def test_line_runs(spark, least):
+@pytest.mark.parametrize(("least", "chars"), [(1, 3), (2, 3), (3, 3), (1, 8), (2, 8), (3, 12)])
+def test_line_runs(spark, least, chars):
     draw = random.Random(least)
     rows = [(i, "\n".join(draw.choices(["aa", "bb", "cc", "", "dd dd"], k=draw.randint(1, 9)))) for i in range(40)] + [(99, None)]
     seen, expected = {}, {}
@@ -89,17 +89,25 @@ def test_line_runs(spark, least):
             expected[doc_id] = None
             continue
         lines, gone = text.split("\n"), set()
-        for i in range(len(lines) - least + 1):
-            run = tuple(lines[i : i + least])
-            if len("".join(run)) >= 3 and seen.setdefault(run, (doc_id, i)) != (doc_id, i):
-                gone |= {*range(i, i + least)}
+        for i in range(len(lines)):
+            for end in range(i + least, len(lines) + 1):
+                run = tuple(lines[i:end])
+                if seen.setdefault(run, (doc_id, i)) != (doc_id, i) and len("".join(run)) >= chars:
+                    gone |= {*range(i, end)}
         expected[doc_id] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
     docs = spark.createDataFrame(rows, SHAPE).withColumn("lines", F.lit(1)).withColumn("a", F.lit("clash"))
-    found = line_runs.drop_repeated_runs(docs, least_lines=least, least_chars=3)
+    found = line_runs.drop_repeated_runs(docs, least_lines=least, least_chars=chars)
     assert found.columns[:4] == ["doc_id", "text", "lines", "a"]
     assert {r.doc_id: r.text for r in found.collect()} == expected
 
 
+def test_runs_of_short_lines_go_whole(spark):
+    menu = "\n".join(["Home", "News", "", "", "Shop", "Help", "About", "Log in"])
+    rows = [(1, menu), (2, f"one\n{menu}\ntwo"), (3, "Home\nNews"), (4, "\n" * 3000)]
+    found = {r.doc_id: r.text for r in line_runs.drop_repeated_runs(spark.createDataFrame(rows, SHAPE)).collect()}
+    assert found == dict(rows) | {2: "one\ntwo"}
+
+
 def test_a_long_line_is_a_run(spark):
     prose, spaced = " ".join(f"word{i}" for i in range(50)), "".join(chr(0x4E00 + i) for i in range(50))
     rows = [(1, f"{prose}\nx"), (2, f"head\n{prose}\ntail"), (3, prose[:-7]), (4, f"y\n{prose[:-7]}"), (5, spaced), (6, f"z\n{spaced}"), (7, prose)]
