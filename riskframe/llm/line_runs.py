@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NO_ID = -(1 << 63)
-#: Scripts without blanks between words; each of their characters counts as a word.
-_UNPARTED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
-WORD = rf"[{_UNPARTED}]|[^\s{_UNPARTED}]++"
+#: Scripts without blanks between words (Thai, Lao, Burmese, Khmer, kana, Han); each of their characters counts as a word.
+_UNPARTED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3041}-\x{30FF}\x{3400}-\x{9FFF}\x{20000}-\x{3FFFF}"
+WORD = rf"(?:[{_UNPARTED}]|[^\s{_UNPARTED}]++)"
 
 
 def _line_name(x: Column) -> Column:
@@ -105,7 +105,7 @@ def drop_repeated_runs(
         return F.struct(line.alias("line"), F.lit(n).alias("n"), name["a"].alias("a"), name["b"].alias("b"))
 
     def is_long(x: Column) -> Column:
-        return F.when(F.length(x) >= least_words, F.regexp_count(x, F.lit(WORD)) >= least_words).otherwise(False)
+        return F.when(F.length(x) >= least_words, x.rlike(rf"^(?:\s*+{WORD}){{{least_words}}}")).otherwise(False)
 
     fixed = F.transform("names", lambda x, i: F.when(x["size"] >= least_chars, run(i, least_lines, x)))
     long = F.transform("lines", lambda x, i: F.when(is_long(x), run(i, 1, _line_name(x))))
