@@ -27,16 +27,24 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
     return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, which tells rows apart whose ids are null or repeated; the same at each reading of the same files."""
+    return docs.withColumn("row_key", F.monotonically_increasing_id())
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    first = simhash.near_duplicates(docs, shingle=3, max_bits=3).where("doc_id <=> component_id").select(F.col("doc_id").alias("first"))
-    return docs.join(first, docs["doc_id"].eqNullSafe(F.col("first")), "left_semi")
+    """The row with the smallest id of each group of near copies; a null id is the smallest."""
+    keyed = with_row_keys(docs)
+    groups = simhash.near_duplicates(keyed, id_col="row_key", shingle=3, max_bits=3).select(F.col("doc_id").alias("row_key"), "component_id")
+    first = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").drop("row_key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    items = decontamination.read_items(jobs.table(spark, folder, "benchmark"))
-    return docs.join(decontamination.find_leaks(docs, items).select("doc_id"), "doc_id", "left_anti")
+    items, keyed = decontamination.read_items(jobs.table(spark, folder, "benchmark")), with_row_keys(docs)
+    leaks = decontamination.find_leaks(keyed, items, id_col="row_key").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(leaks, "row_key", "left_anti").drop("row_key")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
