@@ -132,7 +132,7 @@ def fit_lines(docs: DataFrame, labels: DataFrame, label: str = "quality", rows:
             f = [line_features((t or "").split("\n")) for t in b["text"]]
             yield pd.DataFrame({"doc_id": b["doc_id"], "y": b["y"], "lines": [x.astype("<f4").tobytes() for x in f]})
 
-    known = labelled_sample(docs, labels, label, rows).select("doc_id", "text", "y")
+    known = labelled_sample(docs, labels, label, rows, ["text"])
     found = known.mapInPandas(seen, "doc_id long, y double, lines binary").toPandas().sort_values("doc_id", kind="stable")
     y = found["y"].to_numpy()
     if len({*y}) < 2:

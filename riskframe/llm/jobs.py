@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from riskframe.llm import (
     boilerplate,
     decontamination,
+    fill_middle,
     line_runs,
     passage_dedup,
     personal_data,
     piece_encoding,
     quality,
     simhash,
+    source_audit,
     suffix_dedup,
     token_counts,
+    toxicity,
 )
 
 
@@ -98,3 +101,25 @@ def unigram_token_counts(spark: SparkSession, folder: str, model: str | None = N
     """Words and unigram tokens of every document."""
     scores = token_counts.piece_scores(piece_encoding.read_model(model or tokenizer_file("piece_bpe_32k.model")))
     return token_counts.count_tokens(table(spark, folder, "documents"), scores)
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each source differs from the others of its language, and by which terms."""
+    return source_audit.source_divergence(table(spark, folder, "documents"))
+
+
+def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fill-in-the-middle example, as lengths and digests of it and of the text rebuilt from it."""
+    made = fill_middle.rearrange(table(spark, folder, "documents"))
+    return made.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2(F.encode("output", "UTF-8"), 256).alias("output_sha256"),
+        F.sha2(F.encode(fill_middle.restored(F.col("output"), F.col("form")), "UTF-8"), 256).alias("restored_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels; ``held_out`` marks documents of the last third."""
+    docs, part = table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3
+    model = toxicity.fit_toxicity(docs, table(spark, folder, "labels").where(part != 1))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", (part == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -92,7 +92,7 @@ def co_train(
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", labelled: int = 6000, unlabelled: int = 6000) -> CoTrained:
     """Fit on at most ``labelled`` labelled and ``unlabelled`` other documents, drawn by hash."""
-    known = labelled_sample(docs, labels, label, labelled)
+    known = labelled_sample(docs, labels, label, labelled, ["text", "lang", "source"])
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null")
     # Bounded by `unlabelled` ids. Some of them may have a label; here they count as unlabelled.
     drawn = ids.orderBy(F.xxhash64("doc_id", F.lit("unlabelled")), "doc_id").limit(unlabelled)
