@@ -29,6 +29,8 @@ from riskframe.llm.words import id_and_text, mix, slices, split_terms
 
 SIZES = range(3, 7)
 BUCKETS = 1 << 20
+#: Bytes of texts, and of different words, that are taken apart at a time; each letter takes part in several sequences.
+TEXT_BYTES, WORD_BYTES = 1 << 20, 1 << 18
 
 
 def letter_sequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,6 +49,16 @@ def letter_sequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([w for w, _ in found]), np.concatenate([b for _, b in found]).astype(np.int64)
 
 
+def dictionary_parts(words: pa.Array, size: int = WORD_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Slices of about ``size`` bytes, each with the place of its first word; one word at least."""
+    ends = np.cumsum(pc.binary_length(words).to_numpy(), dtype=np.int64)
+    start = 0
+    while start < len(words):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, "right")))
+        yield start, words.slice(start, stop - start)
+        start = stop
+
+
 def text_shares(texts: pa.Array, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(text, bucket, share)``: the share of each chosen bucket in a text's vector. ``chosen`` marks buckets."""
     terms = split_terms(texts)
@@ -54,17 +66,28 @@ def text_shares(texts: pa.Array, chosen: np.ndarray) -> tuple[np.ndarray, np.nda
     row, word = pc.list_parent_indices(terms).to_numpy(), coded.indices.to_numpy()
     real = pc.binary_length(coded.dictionary).to_numpy()[word] > 0
     row, word = row[real], word[real]
-    owner, bucket = letter_sequences(coded.dictionary)
-    parts = np.bincount(owner, minlength=len(coded.dictionary))
-    order = np.flatnonzero(chosen[bucket])
-    order = order[np.argsort(owner[order], kind="stable")]
-    owner, bucket = owner[order], bucket[order]
-    first, last = np.searchsorted(owner, word, "left"), np.searchsorted(owner, word, "right")
-    hits = last - first
-    at = np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits - first, hits)
-    weight = 1 / (np.bincount(row, minlength=len(texts))[row] * np.maximum(1, parts[word]))
-    key, group = np.unique(np.repeat(row, hits) * BUCKETS + bucket[at], return_inverse=True)
-    return key // BUCKETS, key % BUCKETS, np.bincount(group, np.repeat(weight, hits), len(key))
+    size = np.bincount(row, minlength=len(texts))
+    # Each word of a text once, in order of words.
+    pair, times = np.unique(word.astype(np.int64) * len(texts) + row, return_counts=True)
+    word, row = pair // max(1, len(texts)), pair % max(1, len(texts))
+    keys, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
+    for start, words in dictionary_parts(coded.dictionary):
+        owner, bucket = letter_sequences(words)
+        parts = np.bincount(owner, minlength=len(words))
+        order = np.flatnonzero(chosen[bucket])
+        order = order[np.argsort(owner[order], kind="stable")]
+        owner, bucket = owner[order], bucket[order]
+        a, b = np.searchsorted(word, [start, start + len(words)])
+        here = word[a:b] - start
+        first = np.searchsorted(owner, here, "left")
+        hits = np.searchsorted(owner, here, "right") - first
+        at = np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits - first, hits)
+        weight = times[a:b] / (size[row[a:b]] * np.maximum(1, parts[here]))
+        key, group = np.unique(np.repeat(row[a:b], hits) * BUCKETS + bucket[at], return_inverse=True)
+        keys.append(key)
+        sums.append(np.bincount(group, np.repeat(weight, hits), len(key)))
+    key, group = np.unique(np.concatenate(keys), return_inverse=True)
+    return key // BUCKETS, key % BUCKETS, np.bincount(group, np.concatenate(sums), len(key))
 
 
 @dataclass
@@ -129,7 +152,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every, found = np.ones(BUCKETS, dtype=bool), np.zeros((2, BUCKETS), dtype=np.int64)
-        for part in slices(batches):
+        for part in slices(batches, size=TEXT_BYTES):
             row, bucket, _ = text_shares(part["text"].combine_chunks(), every)
             toxic = part["y"].to_numpy()[row]
             for value in (0, 1):
@@ -150,7 +173,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_ones = np.zeros(BUCKETS, dtype=bool)
         known_ones[buckets] = True
-        for part in slices(batches):
+        for part in slices(batches, size=TEXT_BYTES):
             row, bucket, share = text_shares(part["text"].combine_chunks(), known_ones)
             ends = np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32)
             places, values = pa.array(np.searchsorted(buckets, bucket)), pa.array(share)
@@ -166,12 +189,14 @@ def score_toxicity(docs: DataFrame, model: SubwordModel, id_col: str = "doc_id",
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         margins, lead = model.margins(), model.intercept[1] - model.intercept[0]
-        for part in slices(batches):
+        for part in slices(batches, size=TEXT_BYTES):
             terms = split_terms(part["text"].combine_chunks())
             coded = pc.dictionary_encode(terms.flatten())
-            owner, bucket = letter_sequences(coded.dictionary)
-            n = len(coded.dictionary)
-            of_word = np.bincount(owner, margins[bucket], n) / np.maximum(1, np.bincount(owner, minlength=n))
+            of_word = np.zeros(len(coded.dictionary))
+            for start, words in dictionary_parts(coded.dictionary):
+                owner, bucket = letter_sequences(words)
+                n = len(words)
+                of_word[start : start + n] = np.bincount(owner, margins[bucket], n) / np.maximum(1, np.bincount(owner, minlength=n))
             real = pc.binary_length(coded.dictionary).to_numpy() > 0
             row, word = pc.list_parent_indices(terms).to_numpy(), coded.indices.to_numpy()
             total, size = (np.bincount(row, x[word], part.num_rows) for x in (of_word * real, real))
