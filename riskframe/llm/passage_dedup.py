@@ -41,10 +41,11 @@ class WordSymbols(Symbols):
         while i < len(order):
             # Equal windows have equal anchors, so strings part between two anchors.
             known: dict[bytes, int] = {}
-            words, some = [], []
-            while i < len(order) and (sum(map(len, words)) < TOGETHER or anchors[order[i]] == anchors[order[i - 1]]):
+            words, some, held = [], [], 0
+            while i < len(order) and (held < TOGETHER or anchors[order[i]] == anchors[order[i - 1]]):
                 words.append(np.array([known.setdefault(w, len(known)) for w in texts[order[i]].split(b" ")], dtype=np.int32))
                 some.append(order[i])
+                held += len(words[-1])
                 i += 1
             windows = np.concatenate([np.lib.stride_tricks.sliding_window_view(w, self.window) for w in words])
             n = [len(w) - self.window + 1 for w in words]
