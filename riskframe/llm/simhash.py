@@ -7,7 +7,9 @@ of ``max_bits + 3`` blocks, so pairs are looked for only among fingerprints
 that agree on three blocks, and then verified by their distance.
 
 A null or blank text has fingerprint zero and links like any other. Repeated
-ids each keep their row. An empty table gives an empty result.
+ids each keep their row. Documents with a null id link others too, but a group's
+smallest id is null only if all its ids are. An empty table gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -132,13 +134,9 @@ def near_duplicates(
     prints = cut_lineage(fingerprints(docs, id_col, text_col, shingle))
     firsts = prints.groupBy("bits").agg(F.min("doc_id").alias("first"))
     close = links(firsts.select("bits"), max_bits)
-    ids = close.join(firsts.select(F.col("bits").alias("a"), F.col("first").alias("x")), "a").join(
-        firsts.select(F.col("bits").alias("b"), F.col("first").alias("y")), "b"
-    )
-    reach = smallest_reachable(ids.select(F.col("x").alias("a"), F.col("y").alias("b")))
-    known = firsts.join(reach, F.col("first") == F.col("node"), "left").select(
-        "bits", F.coalesce("component", "first").alias("component_id")
-    )
+    reach = smallest_reachable(close)
+    grouped = firsts.join(reach, F.col("bits") == F.col("node"), "left").select("bits", "first", F.coalesce("component", "bits").alias("group"))
+    known = grouped.join(grouped.groupBy("group").agg(F.min("first").alias("component_id")), "group").select("bits", "component_id")
     return prints.join(known, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
