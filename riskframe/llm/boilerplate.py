@@ -7,7 +7,9 @@ lines decides. The field is fitted on labelled documents, whose lines all take
 the label of their document.
 
 Words are runs of characters other than ASCII white space. A null text has no
-words and is rejected by the counts.
+words and is rejected by the counts. Repeated rows are judged alike, and an empty
+table gives an empty result. Without labels of both values every line counts as
+content, so that only the counts decide.
 """
 
 from __future__ import annotations
@@ -136,7 +138,7 @@ def fit_lines(docs: DataFrame, labels: DataFrame, label: str = "quality", rows:
     found = known.mapInPandas(seen, "doc_id long, y double, lines binary").toPandas().sort_values("doc_id", kind="stable")
     y = found["y"].to_numpy()
     if len({*y}) < 2:
-        raise ValueError(f"both values of {label!r} are needed to fit")
+        return LineField(np.zeros(FEATURES), np.zeros((2, 2)))
     lines = [np.frombuffer(x, "<f4").reshape(-1, FEATURES).astype(float) for x in found["lines"]]
     least = min(np.sum(y == 0), np.sum(y == 1))
     even = np.sort(np.concatenate([np.flatnonzero(y == v)[: 2 * least] for v in (0, 1)]))

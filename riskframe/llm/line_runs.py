@@ -87,14 +87,15 @@ def short_line_runs(solid: str, least_lines: int, least_chars: int, backwards: b
 
 
 def drop_repeated_runs(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_lines: int = 2, least_chars: int = 20, least_words: int = 50
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_lines: int = 2, least_chars: int = 20, least_words: int = 50,
+    report: str = "removal",
 ) -> DataFrame:
     """``docs`` with later copies of repeated line runs deleted from the text.
 
     A run counts from ``least_lines`` lines on, if all its lines together hold
     ``least_chars`` characters or more. A single line counts from
-    ``least_words`` words on. All columns stay, and a struct ``removal`` of
-    ``n_lines`` and ``n_removed`` follows them.
+    ``least_words`` words on. All columns stay, and a struct of ``n_lines`` and
+    ``n_removed`` follows them under the name ``report``.
     """
     whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row")).select(
         "row", F.coalesce(F.col(f"row.`{id_col}`").cast("long"), F.lit(NO_ID)).alias("place"),
@@ -145,6 +146,6 @@ def drop_repeated_runs(
             F.struct(
                 F.greatest(lines, F.lit(0)).alias("n_lines"),
                 F.when(F.col("kept").isNull(), 0).otherwise(F.size("lines") - F.size("kept")).alias("n_removed"),
-            ).alias("removal"),
+            ).alias(report),
         )
     )

@@ -51,3 +51,8 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None,
         if gain < 1e-7 * (1 + abs(at)):
             return Logistic(centre, scale, w)
     raise RuntimeError(f"logistic fit did not converge in {steps} steps")
+
+
+def constant(features: int, share: float) -> Logistic:
+    """A model that gives every row the same probability."""
+    return Logistic(np.zeros(features), np.ones(features), np.array([0.0] * features + [np.log(share / (1 - share))]))

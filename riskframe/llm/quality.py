@@ -1,12 +1,16 @@
 """Quality classifier by co-training a content view and a page view.
 
-The content view sees which characters and words a text holds; the page view
-sees its language, source, length and line layout. Both start from the
+The content view sees the characters of a text and the length and variety of its
+words; the page view sees its language, source, length and line layout. Both start from the
 labelled documents. In each round every view labels the unlabelled documents
 that it is sure of, and the other view learns from them. A last calibrated
 model on a held-out part of the labels combines the two scores.
 
 A null text is scored like an empty one; null metadata counts as its own value.
+Repeated rows are scored alike, and an empty table gives an empty result.
+Labels that are null or contradict each other are left out. With too few labels
+to fit and calibrate both values, every document gets the smoothed share of good
+labels as its score: one half, and so kept, if there are none.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.linear import Logistic, fit_logistic
+from riskframe.llm.linear import Logistic, constant, fit_logistic
 from riskframe.llm.samples import labelled_sample
 from riskframe.llm.words import as_bytes
 
@@ -92,7 +96,7 @@ def co_train(
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", labelled: int = 6000, unlabelled: int = 6000) -> CoTrained:
     """Fit on at most ``labelled`` labelled and ``unlabelled`` other documents, drawn by hash."""
-    known = labelled_sample(docs, labels, label, labelled, ["text", "lang", "source"])
+    marked = labelled_sample(docs, labels, label, labelled, ["text", "lang", "source"])
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null")
     # Bounded by `unlabelled` ids. Some of them may have a label; here they count as unlabelled.
     drawn = ids.orderBy(F.xxhash64("doc_id", F.lit("unlabelled")), "doc_id").limit(unlabelled)
@@ -104,13 +108,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", labe
             yield pd.DataFrame({"doc_id": b["doc_id"], "y": b["y"], **_views(b)})
 
     shape = "doc_id long, y double, content array<double>, page array<double>"
-    found = known.select(*columns).union(other.select(*columns)).mapInPandas(seen, shape).toPandas()
+    found = marked.select(*columns).union(other.select(*columns)).mapInPandas(seen, shape).toPandas()
     found = found.sort_values(["doc_id", "y"], kind="stable")
     y = found["y"].to_numpy(dtype=float)
-    if len({*y[~np.isnan(y)]}) < 2:
-        raise ValueError(f"both values of {label!r} are needed to fit")
-    order = np.arange(len(y))
-    fold = ~np.isnan(y) & (order % 4 == 0)
+    known = ~np.isnan(y)
+    fold = known & (np.cumsum(known) % 4 == 0)
+    if min(len({*y[known & ~fold]}), len({*y[fold]})) < 2:
+        share = (np.nansum(y) + 1) / (known.sum() + 2)
+        return CoTrained(constant(len(content_view(None)), share), constant(len(page_view(None, None, None)), share), constant(2, share))
     return co_train(np.array([*found["content"]]), np.array([*found["page"]]), y, fold)
 
 

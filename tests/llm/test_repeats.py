@@ -154,3 +154,12 @@ def test_near_duplicates_reach_over_chains(spark, monkeypatch):
     rows = [(5, "a b c d e f g h"), (3, "A b c d  e f g h"), (9, None), (4, ""), (8, "other words stand here")]
     found = {r.doc_id: r.component_id for r in simhash.near_duplicates(spark.createDataFrame(rows, SHAPE)).collect()}
     assert found == {5: 3, 3: 3, 9: 4, 4: 4, 8: 8}
+
+
+def test_null_ids_link_other_documents(spark, monkeypatch):
+    # Fingerprints made up for the test: the one with the null id lies between the two others.
+    marks = {"one": 0b111, "two": 0b111_111_111, "none": 0b111_111, "far": 1 << 40}
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, *_: docs.replace({k: str(v) for k, v in marks.items()}, subset=["text"]).selectExpr("doc_id", "cast(text AS long) AS bits"))
+    docs = spark.createDataFrame([(2, "two"), (1, "one"), (None, "none"), (None, "far")], SHAPE)
+    found = simhash.near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 1), (1, 1), (2, 1)]
