@@ -373,3 +373,19 @@ def approx_start_bins(
         F.element_at("edges", F.col("bin") + 1).alias("upper"),
         "n",
     )
+
+
+def category_woe(df: DataFrame, variables: list[str], bad: str, least_share: float = 0.05, missing: str = "missing", other: str = "other") -> DataFrame:
+    """WOE and IV of the categories of text columns; ``bad`` is a boolean column.
+
+    Null and empty values form the category ``missing``. After that, categories
+    with less than ``least_share`` of the rows join in ``other``.
+    """
+    long = df.select(bad, *variables).unpivot([bad], variables, "variable", "category")
+    named = F.when(F.length("category") > 0, F.col("category")).otherwise(F.lit(missing))
+    counts = long.groupBy("variable", named.alias("category")).agg(F.count("*").alias("total"), F.count_if(bad).alias("num_bad"))
+    # One row per variable, so that rare free texts needn't meet in one task.
+    rows = F.broadcast(counts.groupBy("variable").agg(F.sum("total").alias("rows")))
+    kept = F.when(F.col("total") >= least_share * F.col("rows"), F.col("category")).otherwise(F.lit(other))
+    merged = counts.join(rows, "variable").groupBy("variable", kept.alias("category")).agg(F.sum("total").alias("total"), F.sum("num_bad").alias("num_bad"))
+    return with_woe(merged).select("variable", "category", "total", "num_bad", "woe", "iv", "iv_sum")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.operators.ordered import DEFAULT_RANGES, order_statistics, running_totals
+from riskframe.operators.ordered import order_statistics, running_totals
 
 
 def accuracy(df: DataFrame, prediction: str, label: str) -> DataFrame:
@@ -37,7 +37,7 @@ def precision_recall(df: DataFrame, predicted_bad: Column, label: str, bad_label
     )
 
 
-def score_curve(df: DataFrame, score: str, label: str, bad_label: int = 1, n_ranges: int = DEFAULT_RANGES) -> DataFrame:
+def score_curve(df: DataFrame, score: str, label: str, bad_label: int = 1, n_ranges: int | None = None) -> DataFrame:
     """Per distinct score: bad and good counts and running totals up to that score."""
     per_score = df.groupBy(score).agg(
         F.count_if(F.col(label) == bad_label).alias("bad"),

@@ -1,11 +1,11 @@
 """Running totals and order statistics without sending a group to one task.
 
 A window partitioned only by a feature puts all of that feature's distinct
-values into one task, which breaks on large inputs. These helpers first cut
-each group's ordering column into ranges at approximate quantiles, take
-running sums within each (group, range) window, and add the totals of the
-earlier ranges as offsets. Results are exact; only the work split is
-approximate. They serve exact quantiles, ROC curves and split searches.
+values into one task, which breaks on large inputs. These helpers sort the rows
+of all groups together and cut that order into ranges, as many as the session
+has shuffle partitions. Running sums within each range then start from the
+totals of the group's earlier ranges. Results are exact at any number of ranges.
+They serve exact quantiles, ROC curves, samples and histories.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 64
+from riskframe.config import cut_lineage
 
 
 def _with_group_key(df: DataFrame, by: list[str]) -> tuple[DataFrame, list[str]]:
@@ -22,42 +22,20 @@ def _with_group_key(df: DataFrame, by: list[str]) -> tuple[DataFrame, list[str]]
     return df.withColumn("_grp", F.lit(0)), ["_grp"]
 
 
-def range_cuts(df: DataFrame, by: list[str], order: str, n_ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """Per group, approximate quantile cut points of ``order`` (one row per group)."""
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    return df.groupBy(*by).agg(
-        F.array_distinct(F.percentile_approx(F.col(order).cast("double"), probs, 10000)).alias("_cuts")
-    )
-
-
-def tag_ranges(df: DataFrame, cuts: DataFrame, by: list[str], order: str) -> DataFrame:
-    """Add ``_range``: the number of cut points strictly below ``order``."""
-    tagged = df.join(cuts, by, "left")
-    value = F.col(order).cast("double")
-    return tagged.withColumn(
-        "_range", F.coalesce(F.size(F.filter("_cuts", lambda e: e < value)), F.lit(0))
-    ).drop("_cuts")
-
-
 def running_totals(
-    df: DataFrame,
-    by: list[str],
-    order: str,
-    sums: list[str],
-    n_ranges: int = DEFAULT_RANGES,
-    cuts: DataFrame | None = None,
+    df: DataFrame, by: list[str], order: str, sums: list[str], n_ranges: int | None = None, latest: tuple[str, ...] = ()
 ) -> DataFrame:
     """Inclusive running totals ``cum_<s>`` of ``sums`` along ``order`` within ``by``.
 
-    ``df`` holds one row per (by, order). Also adds ``tot_<s>``, the group totals.
+    Rows equal in (by, order) share their totals. ``tot_<s>`` are the group
+    totals. For the columns named in ``latest``, ``max_<s>`` is the largest
+    value so far. ``n_ranges`` sets the number of ranges.
     """
     df, keys = _with_group_key(df, by)
-    if cuts is None:
-        cuts = range_cuts(df, keys, order, n_ranges)
-    elif not by:
-        cuts = cuts.withColumn("_grp", F.lit(0))
-    tagged = tag_ranges(df, cuts, keys, order)
-    per_range = tagged.groupBy(*keys, "_range").agg(*[F.sum(s).alias(f"_r_{s}") for s in sums])
+    placed = df.repartitionByRange(*([n_ranges] if n_ranges else []), *keys, order).withColumn("_range", F.spark_partition_id())
+    # Written out, since a second run of the sort could cut the ranges elsewhere.
+    placed = cut_lineage(placed)
+    per_range = placed.groupBy(*keys, "_range").agg(*[F.sum(s).alias(f"_r_{s}") for s in sums], *[F.max(s).alias(f"_m_{s}") for s in latest])
     before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
     offsets = per_range.select(
@@ -65,20 +43,16 @@ def running_totals(
         "_range",
         *[F.coalesce(F.sum(f"_r_{s}").over(before), F.lit(0)).alias(f"_off_{s}") for s in sums],
         *[F.sum(f"_r_{s}").over(whole).alias(f"tot_{s}") for s in sums],
+        *[F.max(f"_m_{s}").over(before).alias(f"_past_{s}") for s in latest],
     )
-    inner = (
-        Window.partitionBy(*keys, "_range")
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    out = tagged.join(offsets, keys + ["_range"]).select(
-        *[c for c in tagged.columns if c != "_range"],
+    inner = Window.partitionBy(*keys, "_range").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    out = placed.join(offsets, keys + ["_range"]).select(
+        *df.columns,
         *[(F.sum(s).over(inner) + F.col(f"_off_{s}")).alias(f"cum_{s}") for s in sums],
         *[F.col(f"tot_{s}") for s in sums],
+        *[F.greatest(F.max(s).over(inner), F.col(f"_past_{s}")).alias(f"max_{s}") for s in latest],
     )
-    if not by:
-        out = out.drop("_grp")
-    return out
+    return out if by else out.drop("_grp")
 
 
 def value_counts(long_df: DataFrame, by: list[str], value: str, extra_sums: dict | None = None) -> DataFrame:
@@ -94,7 +68,7 @@ def order_statistics(
     by: list[str],
     value: str,
     quantiles: list[float],
-    n_ranges: int = DEFAULT_RANGES,
+    n_ranges: int | None = None,
 ) -> DataFrame:
     """Exact order statistics for interpolated quantiles at position q*(n-1).
 
@@ -147,7 +121,7 @@ def smallest_per_group(
     order: str,
     tie: str,
     k: Column,
-    n_ranges: int = DEFAULT_RANGES,
+    n_ranges: int | None = None,
 ) -> DataFrame:
     """Exactly ``k`` rows per group with the smallest (``order``, ``tie``), or all rows if fewer.
 

@@ -152,3 +152,8 @@ def total_score(parts: list[Column]) -> Column:
     for p in parts:
         total = total + p
     return total.cast("int")
+
+
+def raw_total(card: pd.DataFrame, features: list[str]) -> Column:
+    """Score of a raw row: its points by range, 0 for a value in no bin."""
+    return total_score([points_from_raw(card, f) for f in features])

@@ -11,14 +11,15 @@ from __future__ import annotations
 import hashlib
 import math
 import time
+from decimal import Decimal
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import fitted
-from riskframe.config import cut_lineage
 from riskframe.functions.hashing import hash_split, portable_hash
-from riskframe.operators import splits, trees
+from riskframe.operators import ensembles, model_search, splits, trees
 from riskframe.operators.ordered import order_statistics, smallest_per_group
 from riskframe.operators.prep import bucketize
 from riskframe.sources import tables
@@ -306,8 +307,8 @@ def forest_probability(nodes: list[trees.Node]) -> F.Column:
 
 
 def subspace_forest(spark: SparkSession, base_dir: str) -> list[trees.Node]:
-    """The subspace forest drawn from all distinct exams, fitted once per session and folder."""
-    return fitted.remember(spark, ("forest", base_dir), lambda: fit_forest(exams(spark, base_dir)))
+    """The subspace forest of the training exams, fitted once per session and folder."""
+    return fitted.remember(spark, ("forest", base_dir), lambda: fit_forest(training(spark, base_dir)))
 
 
 def forest_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -375,76 +376,42 @@ def colic_forest_eval(spark: SparkSession, base_dir: str) -> DataFrame:
 
 GBDT_TREES = 100
 GBDT_STEP = 0.1
-CHECKPOINT_EVERY = 10
 STAGES = [1, 3, 5, 8, 10, 15, 20, 25, 30, 50, 75, 100]
+#: Up to this many distinct values of a finding, every observed value is a possible threshold.
+OBSERVED_VALUES = 50_000
 
 
-def _boost(train: DataFrame, n_trees: int, step: float, make_rule, max_depth: int) -> list[trees.Node]:
-    """Generic boosting loop: keep a running margin F on the rows, one tree per round."""
-    rows = train.select("y", *COLIC_FINDINGS).withColumn("F", F.lit(0.0)).cache()
-    # The rows are the same for every tree, so their value counts are measured once.
-    max_distinct = splits.max_distinct_per_feature(rows, COLIC_FINDINGS)
-    stale = None
-    all_nodes: list[trees.Node] = []
-    for m in range(n_trees):
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("F")))
-        rule = make_rule(p)
-        tree_rows = rows.withColumn("tree_id", F.lit(m))
-        nodes = trees.grow(tree_rows, COLIC_FINDINGS, [m], rule, max_distinct=max_distinct)
-        # Growing read (and so cached) the current margins; the previous copy can go.
-        if stale is not None:
-            stale.unpersist()
-        all_nodes.extend(nodes)
-        update = trees.tree_expression(nodes, COLIC_FINDINGS, m)
-        nxt = rows.withColumn("F", F.col("F") + F.lit(step) * update)
-        if (m + 1) % CHECKPOINT_EVERY == 0:
-            nxt = cut_lineage(nxt)
-        else:
-            nxt = nxt.cache()
-        stale = rows
-        rows = nxt
-    if stale is not None:
-        stale.unpersist()
-    rows.unpersist()
-    return all_nodes
+def _boost(train: DataFrame, growth: ensembles.Growth, step: float, n_trees: int, max_depth: int) -> list[trees.Node]:
+    """One chain of trees on all rows, with observed values as thresholds."""
+    rows = ensembles.CodedRows.of(train, COLIC_FINDINGS, "exam_id", "y", most=OBSERVED_VALUES)
+    chain = ensembles.boost(
+        rows, growth, np.array([max_depth]), np.array([step]), n_trees, lambda block, some, number: np.ones((len(some), len(block.key)))
+    )
+    return [node for m, tree in enumerate(chain.rounds) for node in tree_nodes(tree, rows.cuts, m)]
+
 
+def tree_nodes(tree: ensembles.Trees, cuts: list[np.ndarray], tree_id: int) -> list[trees.Node]:
+    """The reachable nodes of a single tree, with thresholds instead of codes."""
+    out, left = [], [1]
+    while left:
+        k = left.pop()
+        f = int(tree.feature[0, k])
+        node = trees.Node(tree_id, k, k.bit_length() - 1, {"n": int(tree.n[0, k])}, prediction=float(tree.value[0, k]), is_leaf=f < 0)
+        if f >= 0:
+            node.fidx, node.threshold = f, float(cuts[f][tree.code[0, k]])
+            left += [2 * k + 1, 2 * k]
+        out.append(node)
+    return sorted(out, key=lambda x: x.node_id)
 
-def fit_gbdt(train: DataFrame, n_trees: int = GBDT_TREES, step: float = GBDT_STEP, max_depth: int = 2, min_rows: int = 10):
+
+def fit_gbdt(train: DataFrame, n_trees: int = GBDT_TREES, step: float = GBDT_STEP, max_depth: int = 2, min_rows: int = 10) -> list[trees.Node]:
     """Binary log-loss boosting with least-squares trees and half-Newton leaves."""
+    return _boost(train, ensembles.residual_growth(min_rows), step, n_trees, max_depth)
+
 
-    def make_rule(p):
-        r = F.col("y").cast("double") - p
-        a = F.abs(r)
-        return trees.TreeRule(
-            sums={"s1": r, "s2": r * r, "sa": a * (F.lit(1.0) - a)},
-            criterion=splits.summed_sse(),
-            value=lambda st: 0.5 * st["s1"] / st["sa"] if st.get("sa") else 0.0,
-            leaf_before_search=lambda nd: nd.depth >= max_depth or nd.n <= min_rows,
-            spread=r,
-            accept=lambda nd, best, ok: bool(ok),
-            merge_equal_leaves=False,
-        )
-
-    return _boost(train, n_trees, step, make_rule, max_depth)
-
-
-def fit_second_order(train: DataFrame, n_trees: int = GBDT_TREES, step: float = 0.3, max_depth: int = 2, lam: float = 1.0):
-    """Boosting with regularised gradient and hessian gain and leaf weight -G/(H+lam)."""
-
-    def make_rule(p):
-        g = p - F.col("y").cast("double")
-        h = p * (F.lit(1.0) - p)
-        return trees.TreeRule(
-            sums={"g": g, "h": h},
-            criterion=splits.second_order_gain("g", "h", lam),
-            maximise=True,
-            value=lambda st: -st["g"] / (st["h"] + lam),
-            leaf_before_search=lambda nd: nd.depth >= max_depth,
-            accept=lambda nd, best, ok: best["crit"] is not None and best["crit"] > 0,
-            merge_equal_leaves=False,
-        )
-
-    return _boost(train, n_trees, step, make_rule, max_depth)
+def fit_second_order(train: DataFrame, n_trees: int = GBDT_TREES, step: float = 0.3, max_depth: int = 2, lam: float = 1.0) -> list[trees.Node]:
+    """Boosting with regularised gradient and curvature gain and leaf weight -G/(H+lam)."""
+    return _boost(train, ensembles.newton_growth(lam), step, n_trees, max_depth)
 
 
 def boosted_margin(nodes: list[trees.Node], step: float, n_trees: int | None = None) -> F.Column:
@@ -497,12 +464,13 @@ def gbdt_staged_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Library learners (Spark MLlib) and model search
+# Ensembles on drawn rows, and model search
 # ---------------------------------------------------------------------------
 
 
 LIBRARY_MAX_BINS = 256
-FOREST_DEPTH = 15
+FOLD_SALT = "fold"
+N_FOLDS = 5
 
 
 def _assembled(df: DataFrame) -> DataFrame:
@@ -539,76 +507,65 @@ def cart_fit_min_leaf(spark: SparkSession, base_dir: str) -> DataFrame:
     return test.select("exam_id", (F.col("prediction") + 1).cast("int").alias("prediction"))
 
 
-def _binary_scores(model, df: DataFrame) -> DataFrame:
-    from pyspark.ml.functions import vector_to_array
+def _with_class(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("prediction", (F.col("p") > 0.5).cast("int"))
 
-    out = model.transform(_assembled(df))
-    p = vector_to_array("probability")[1]
-    return out.select("exam_id", p.alias("p")).withColumn("prediction", (F.col("p") > 0.5).cast("int"))
 
+def forest_bootstrap_fit(spark: SparkSession, base_dir: str, n_trees: int = 100, max_depth: int = 10, drawn: int = 5) -> DataFrame:
+    """Random forest: trees on bootstrap rows, findings drawn at each node; share of votes for each test exam."""
+    rows = ensembles.CodedRows.of(training(spark, base_dir), COLIC_FINDINGS, "exam_id", "y")
+    forest = ensembles.grow(
+        rows, ensembles.gini_growth(), np.full(n_trees, max_depth), lambda block, some: ensembles.bootstrap(block.key, some), np.full(n_trees, drawn)
+    )
+    return _with_class(ensembles.score_rows(
+        testing(spark, base_dir), ["exam_id"], COLIC_FINDINGS, rows.cuts, lambda codes: (forest.values(codes) > 0.5).mean(axis=0)
+    ))
 
-def forest_bootstrap_fit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """MLlib random forest: 100 trees on bootstrap rows, findings drawn at each node."""
-    from pyspark.ml.classification import RandomForestClassifier
 
-    train = _assembled(training(spark, base_dir)).withColumn("label", F.col("y").cast("double"))
-    # A standard forest grows deep trees; MLlib's default depth of 5 is a shallow special case.
-    rf = RandomForestClassifier(
-        numTrees=100, featureSubsetStrategy="sqrt", bootstrap=True, maxDepth=FOREST_DEPTH,
-        maxBins=LIBRARY_MAX_BINS, seed=11,
-    )
-    return _binary_scores(rf.fit(train), testing(spark, base_dir))
+def gbt_subsampled_fit(spark: SparkSession, base_dir: str, n_trees: int = 40, max_depth: int = 7, step: float = 0.1) -> DataFrame:
+    """Boosting with at least 5 rows in a leaf, each tree on a random 80% of the rows."""
+    rows = ensembles.CodedRows.of(training(spark, base_dir), COLIC_FINDINGS, "exam_id", "y")
 
+    def draw(block: ensembles.Block, some: np.ndarray, number: int) -> np.ndarray:
+        return (ensembles.hashed(block.key, np.array([number])) < 0.8).astype(float)
 
-def gbt_subsampled_fit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """MLlib gradient boosting: 40 trees of depth <= 7, step 0.1, >= 5 rows per leaf, 80% rows per tree."""
-    from pyspark.ml.classification import GBTClassifier
+    chain = ensembles.boost(rows, ensembles.newton_growth(least=5), np.array([max_depth]), np.array([step]), n_trees, draw)
+    return _with_class(ensembles.score_rows(
+        testing(spark, base_dir), ["exam_id"], COLIC_FINDINGS, rows.cuts, lambda codes: ensembles.sigmoid(chain.margins(codes)[0])
+    ))
 
-    train = _assembled(training(spark, base_dir)).withColumn("label", F.col("y").cast("double"))
-    gbt = GBTClassifier(
-        maxIter=40, maxDepth=7, stepSize=0.1, minInstancesPerNode=5, subsamplingRate=0.8, seed=13
-    )
-    return _binary_scores(gbt.fit(train), testing(spark, base_dir))
 
+SEARCH_SCHEMA = (
+    "model string, n_trees int, max_depth int, max_features int, step decimal(2,1), cv_accuracy double, is_best boolean, test_accuracy double"
+)
 
-FOLD_SALT = "fold"
-N_FOLDS = 5
 
+def searched_settings(spark: SparkSession, base_dir: str) -> list[tuple]:
+    """All settings with their accuracy over the folds, searched once per session and folder."""
 
-def grid_search_cv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Five-fold search of forest and boosting settings by accuracy; refit the best and score the hold-out.
+    def run() -> list[tuple]:
+        train = ensembles.CodedRows.of(_with_folds(training(spark, base_dir)), COLIC_FINDINGS, "exam_id", "y", "fold", most=32)
+        test = ensembles.CodedRows.of(testing(spark, base_dir), COLIC_FINDINGS, "exam_id", "y", cuts=train.cuts)
+        sizes = [25, 50, 100]
+        return model_search.search(train, test, {
+            "forest": model_search.ForestSearch(train, sizes, list(range(2, 9)), [4, 5, 6, 7]),
+            "boosting": model_search.BoostingSearch(train, sizes, list(range(2, 8)), [0.1, 0.2, 0.3, 0.4, 0.5]),
+        })
 
-    Folds are a portable hash of exam_id, so they do not depend on
-    partitioning. Returns one row per setting with its mean fold accuracy,
-    marking the chosen one with its test accuracy after refitting on all
-    training rows.
-    """
-    from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+    return fitted.remember(spark, ("settings_search", base_dir), run)
 
-    train = _assembled(training(spark, base_dir)).withColumn("label", F.col("y").cast("double"))
-    train = _with_folds(train).cache()
-    test = _assembled(testing(spark, base_dir)).withColumn("label", F.col("y").cast("double"))
-    evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
-    rows = []
-    forest = RandomForestClassifier(seed=11)
-    boosting = GBTClassifier(seed=13, stepSize=0.1)
-    searches = (
-        ("forest", forest, ParamGridBuilder().addGrid(forest.numTrees, [20, 50]).addGrid(forest.maxDepth, [3, 5]).build()),
-        ("boosting", boosting, ParamGridBuilder().addGrid(boosting.maxIter, [20]).addGrid(boosting.maxDepth, [2, 3]).build()),
-    )
-    for name, est, grid in searches:
-        cv = CrossValidator(
-            estimator=est, estimatorParamMaps=grid, evaluator=evaluator, numFolds=N_FOLDS, foldCol="fold", parallelism=4
-        )
-        model = cv.fit(train)
-        best_i = max(range(len(grid)), key=lambda i: (model.avgMetrics[i], -i))
-        test_acc = evaluator.evaluate(model.bestModel.transform(test))
-        for i, params in enumerate(grid):
-            setting = ", ".join(f"{p.name}={v}" for p, v in sorted(params.items(), key=lambda kv: kv[0].name))
-            rows.append((name, setting, float(model.avgMetrics[i]), i == best_i, float(test_acc) if i == best_i else None))
-    train.unpersist()
-    return spark.createDataFrame(
-        rows, "model string, setting string, cv_accuracy double, is_best boolean, test_accuracy double"
-    )
+
+def settings_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five-fold accuracy of 84 forest and 90 boosting settings; the best of each also on the test exams."""
+    rows = [(*r[:4], None if r[4] is None else Decimal(f"{r[4]:.1f}"), *r[5:]) for r in searched_settings(spark, base_dir)]
+    return spark.createDataFrame(rows, SEARCH_SCHEMA)
+
+
+def grid_search_cv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same search in short: each setting as text, the best first."""
+    names = ("n_trees", "max_depth", "max_features", "step")
+    rows = [
+        (r[0], ", ".join(f"{n}={v}" for n, v in zip(names, r[1:5], strict=True) if v is not None), *r[5:])
+        for r in sorted(searched_settings(spark, base_dir), key=lambda r: (r[0], -r[5]))
+    ]
+    return spark.createDataFrame(rows, "model string, setting string, cv_accuracy double, is_best boolean, test_accuracy double")

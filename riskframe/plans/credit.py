@@ -13,25 +13,20 @@ Each public function below is one job taking (spark, tables folder).
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, field
 from functools import cached_property
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskframe import fitted
 from riskframe.functions.hashing import hash_split
 from riskframe.functions.timeparts import utc_trunc
-from riskframe.operators import binning, logistic, metrics, scorecard
+from riskframe.operators import binning, metrics, scorecard
+from riskframe.operators.card_builder import CardBuilder, CardParams
 from riskframe.operators.ordered import order_statistics
 from riskframe.operators.prep import bucketize as bucket_expr
 from riskframe.operators.prep import describe
-from riskframe.operators.selection import corr_filter as greedy_corr_filter
 from riskframe.operators.selection import corr_matrix as pearson_matrix
-from riskframe.operators.selection import filter_variables
 from riskframe.sources import tables
 from riskframe.sources.tables import CREDIT_FEATURES
 
@@ -40,20 +35,6 @@ TEST_PERCENT = 30
 LABEL = "y"
 
 
-@dataclass
-class CreditParams:
-    """Settings of the scorecard chain."""
-
-    min_share: float = 0.05
-    min_bins: int = 3
-    min_iv: float = 0.02
-    deny: list[str] = field(default_factory=lambda: ["dependents"])
-    allow: list[str] = field(default_factory=list)
-    max_corr: float = 0.7
-    alpha: float = 0.1
-    scale: scorecard.ScoreScale = field(default_factory=scorecard.ScoreScale)
-
-
 def prepared_applications(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct applications with nulls as -1, the label ``y`` and the split."""
     apps = tables.fill_features(tables.applications(spark, base_dir), CREDIT_FEATURES)
@@ -67,139 +48,19 @@ def prepared_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.fill_features(tables.score_requests(spark, base_dir), CREDIT_FEATURES)
 
 
-class CreditModelling:
+class CreditModelling(CardBuilder):
     """The scorecard chain on one tables folder; each step runs once."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, params: CreditParams | None = None):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, base_dir: str, params: CardParams | None = None):
         self.base_dir = base_dir
-        self.params = params or CreditParams()
-
-    # --- data -----------------------------------------------------------
-    @cached_property
-    def apps(self) -> DataFrame:
-        return prepared_applications(self.spark, self.base_dir)
-
-    @cached_property
-    def train(self) -> DataFrame:
-        return self.apps.where(F.col("split") == "train")
-
-    @cached_property
-    def test(self) -> DataFrame:
-        return self.apps.where(F.col("split") == "test")
+        self.apps = prepared_applications(spark, base_dir)
+        self.test = self.apps.where(F.col("split") == "test")
+        super().__init__(self.apps.where(F.col("split") == "train"), CREDIT_FEATURES, LABEL, params or CardParams(deny=["dependents"]))
 
     @cached_property
     def requests(self) -> DataFrame:
         return prepared_requests(self.spark, self.base_dir)
 
-    @cached_property
-    def values(self) -> DataFrame:
-        """Training counts per (variable, distinct value)."""
-        long = binning.long_features(self.train, ["app_id", LABEL], CREDIT_FEATURES)
-        # One row per feature and distinct value: reused by every binning step.
-        return binning.value_table(long, LABEL).cache()
-
-    # --- binning ----------------------------------------------------------
-    @cached_property
-    def start_bins(self) -> DataFrame:
-        return binning.start_bins(self.values)
-
-    @cached_property
-    def start_bins_pd(self) -> pd.DataFrame:
-        return self.start_bins.toPandas()
-
-    def merged(self, allow_u: bool, min_share: float | None) -> DataFrame:
-        start = self.spark.createDataFrame(self.start_bins_pd)
-        return binning.merge_bins(start, allow_u=allow_u, min_share=min_share)
-
-    @cached_property
-    def final_bins_pd(self) -> pd.DataFrame:
-        """Bins of every feature: U shapes allowed, every bin >= min_share of rows."""
-        return self.merged(True, self.params.min_share).toPandas()
-
-    @cached_property
-    def final_bins(self) -> DataFrame:
-        return self.spark.createDataFrame(self.final_bins_pd, binning.FINAL_BIN_SCHEMA)
-
-    @cached_property
-    def screen_pd(self) -> pd.DataFrame:
-        return binning.screen(self.final_bins, self.params.min_bins, self.params.min_iv).toPandas()
-
-    @cached_property
-    def kept(self) -> list[str]:
-        return list(self.screen_pd.sort_values("rank")["variable"])
-
-    @cached_property
-    def kept_bins_pd(self) -> pd.DataFrame:
-        return self.final_bins_pd[self.final_bins_pd["variable"].isin(self.kept)]
-
-    def woe_frame(self, df: DataFrame, ids: list[str]) -> DataFrame:
-        """``ids`` plus one WOE column per kept feature (-999 where no bin matches)."""
-        cols = scorecard.woe_columns(self.kept_bins_pd, self.kept)
-        return df.select(*ids, *[cols[f].alias(f) for f in self.kept])
-
-    # --- selection and fit --------------------------------------------------
-    @cached_property
-    def filtered(self) -> list[str]:
-        return filter_variables(self.kept, self.params.deny, self.params.allow)
-
-    @cached_property
-    def train_woe(self) -> DataFrame:
-        return self.woe_frame(self.train, ["app_id", LABEL])
-
-    @cached_property
-    def corr_pd(self) -> pd.DataFrame:
-        return pearson_matrix(self.train_woe, self.filtered).toPandas()
-
-    @cached_property
-    def corr_visit(self) -> list[tuple[str, bool]]:
-        iv = dict(zip(self.screen_pd["variable"], self.screen_pd["iv"]))
-        order = sorted(self.filtered, key=lambda v: (-iv[v], v))
-        return greedy_corr_filter(order, self.corr_pd, self.params.max_corr)
-
-    @cached_property
-    def corr_kept(self) -> list[str]:
-        return [v for v, keep in self.corr_visit if keep]
-
-    @cached_property
-    def patterns(self) -> logistic.PatternTable:
-        """Weighted (WOE pattern, label) table of the training rows."""
-        df = logistic.weighted_patterns(self.train_woe, self.corr_kept, LABEL).cache()
-        return logistic.PatternTable(df, self.corr_kept, LABEL)
-
-    @cached_property
-    def full_fit(self) -> logistic.LogitFit:
-        return self.patterns.fit(self.corr_kept)
-
-    @cached_property
-    def selected(self) -> list[str]:
-        return logistic.stepwise_select(self.patterns, self.corr_kept, self.params.alpha)
-
-    @cached_property
-    def model(self) -> logistic.LogitFit:
-        return self.patterns.fit(self.selected)
-
-    @cached_property
-    def card_pd(self) -> pd.DataFrame:
-        return scorecard.card_points(self.kept_bins_pd, self.model, self.params.scale)
-
-    # --- scoring -------------------------------------------------------------
-    def probability(self, df: DataFrame) -> DataFrame:
-        """``p`` of a bad outcome from the fitted model for raw (filled) rows."""
-        cols = scorecard.woe_columns(self.kept_bins_pd, self.model.features)
-        return df.withColumn("p", self.model.probability(cols))
-
-    def woe_score(self, df: DataFrame) -> DataFrame:
-        """Score from WOE-encoded values: points matched on WOE at 6 decimals."""
-        cols = scorecard.woe_columns(self.kept_bins_pd, self.model.features)
-        parts = [scorecard.points_from_woe(self.card_pd, f, cols[f]) for f in self.model.features]
-        return df.withColumn("score", scorecard.total_score(parts))
-
-    def raw_score(self, df: DataFrame) -> DataFrame:
-        """Score from raw values: points by range, 0 where no bin matches."""
-        parts = [scorecard.points_from_raw(self.card_pd, f) for f in self.model.features]
-        return df.withColumn("score", scorecard.total_score(parts))
-
     @cached_property
     def train_scores(self) -> DataFrame:
         return self.woe_score(self.train).select("app_id", LABEL, "score")

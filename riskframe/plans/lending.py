@@ -6,11 +6,15 @@ identical deliveries, so one shuffle on ``app_id`` removes them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.text import normalise_code
+from riskframe.functions.hashing import hash_split
+from riskframe.functions.text import normalise_code, normalise_text
 from riskframe.functions.timeparts import utc_trunc
+from riskframe.operators import binning
+from riskframe.operators.ordered import running_totals
+from riskframe.plans.credit import SPLIT_SALT, TEST_PERCENT
 from riskframe.sinks import output_folder, write_table
 from riskframe.sources import tables
 
@@ -151,3 +155,54 @@ def apply_corrections(spark: SparkSession, base_dir: str, out_dir: str | None =
     merged = write_table(merge_corrections(apps, corrections), f"{folder}/applications")
     write_table(orphan_corrections(apps, corrections), f"{folder}/orphan_corrections")
     return merged.select("app_id", "monthly_income", "dependents", "debt_ratio", "age", "n_corrections")
+
+
+def known_history(apps: DataFrame, matured_after_days: int = 730) -> DataFrame:
+    """What was known about an applicant at each of their applications.
+
+    ``apps`` has ``app_id``, ``customer_ref``, ``applied_at``, ``received_at``
+    and ``serious_dlq_2y``. An application counts from the moment after both it
+    was made and it was loaded, and its outcome from ``matured_after_days`` days
+    after it was made, but not before it was loaded. These moments and the
+    applications themselves form one sequence for each applicant, so a running
+    total gives every history, also for applicants with very many applications.
+    """
+    applied, received = F.unix_micros("applied_at"), F.unix_micros("received_at")
+    known = F.greatest(applied, received) + 1
+    matured = F.greatest(known, applied + F.lit(matured_after_days * 86_400_000_000))
+    bad = (F.col("serious_dlq_2y") == 1).cast("long")
+
+    def event(at: Column, prior: int, last: Column, old: int, old_bad: Column) -> Column:
+        return F.struct(
+            at.alias("at"), F.lit(prior).alias("n_prior"), last.alias("last"), F.lit(old).alias("n_prior_matured"), old_bad.alias("n_prior_bad")
+        )
+
+    none, zero = F.lit(None).cast("long"), F.lit(0).cast("long")
+    events = F.array(event(applied, 0, none, 0, zero), event(known, 1, applied, 0, zero), event(matured, 0, none, 1, bad))
+    sums = ["n_prior", "n_prior_matured", "n_prior_bad"]
+    moments = (
+        apps.select("customer_ref", F.explode(events).alias("e")).select("customer_ref", "e.*")
+        .groupBy("customer_ref", "at").agg(*[F.sum(c).alias(c) for c in sums], F.max("last").alias("last"))
+    )
+    totals = running_totals(moments, ["customer_ref"], "at", sums, latest=("last",))
+    return apps.select("app_id", "customer_ref", applied.alias("at")).join(totals, ["customer_ref", "at"]).select(
+        "app_id", F.col("cum_n_prior").alias("n_prior"), ((F.col("at") - F.col("max_last")) / F.lit(86_400_000_000)).alias("days_since_last"),
+        F.col("cum_n_prior_matured").alias("n_prior_matured"), F.col("cum_n_prior_bad").alias("n_prior_bad"),
+    )
+
+
+def applicant_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of earlier applications, days since the last one and known bad outcomes, as of each application."""
+    return known_history(tables.applications(spark, base_dir))
+
+
+def category_woe(spark: SparkSession, base_dir: str, least_share: float = 0.05) -> DataFrame:
+    """Weight of evidence of loan purpose, branch region and channel on the training applications."""
+    apps = tables.applications(spark, base_dir).where(hash_split(SPLIT_SALT, "app_id", TEST_PERCENT) == "train")
+    attributes = branch_table(spark, base_dir).select(normalise_code("branch_code").alias("branch_code"), "region", "channel").dropDuplicates(["branch_code"])
+    named = (
+        apps.select((F.col("serious_dlq_2y") == 1).alias("bad"), "purpose", normalise_code("branch_code").alias("branch_code"))
+        .join(attributes, "branch_code", "left")
+        .select("bad", normalise_text("purpose").alias("purpose"), F.col("region").cast("string"), F.col("channel").cast("string"))
+    )
+    return binning.category_woe(named, ["purpose", "region", "channel"], "bad", least_share)
