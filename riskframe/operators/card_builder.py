@@ -212,7 +212,10 @@ class ScorecardEstimator(_CardSettings, Estimator, DefaultParamsReadable, Defaul
 
 
 class ScorecardModel(_CardSettings, Model, MLReadable, MLWritable):
-    """A fitted card; adds ``points`` per feature, ``score`` and ``probability`` of a bad outcome."""
+    """A fitted card; adds ``points`` per feature, ``score`` and ``probability`` of a bad outcome.
+
+    A value below the first bin earns no points and counts as average evidence.
+    """
 
     card: pd.DataFrame
     logit: logistic.LogitFit
@@ -221,7 +224,7 @@ class ScorecardModel(_CardSettings, Model, MLReadable, MLWritable):
         names = self.logit.features
         raw = self.filled(dataset.select(*self.getOrDefault("featureCols"), F.struct("*").alias("_row")))
         points = [scorecard.points_from_raw(self.card, f).cast("int").alias(f) for f in names]
-        score, p = scorecard.raw_total(self.card, names), self.logit.probability(scorecard.woe_columns(self.card, names))
+        score, p = scorecard.raw_total(self.card, names), self.logit.probability(scorecard.woe_columns(self.card, names, default=0.0))
         found = raw.select("_row", (F.struct(*points) if names else F.lit(None).cast("int")).alias("points"), score.alias("score"), p.alias("probability"))
         return found.select("_row.*", "points", "score", "probability")
 

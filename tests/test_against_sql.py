@@ -21,6 +21,7 @@ JOBS = {
     "bad_rate_by_branch": lending.bad_rate_by_branch,
     "application_intake": lending.application_intake,
     "apply_corrections": lending.apply_corrections,
+    "category_woe": lending.category_woe,
     "exam_outcome_by_clinic": clinic.exam_outcome_by_clinic,
     "group_sse": clinic.group_sse,
     "best_split_gini": clinic.best_split_gini,
@@ -53,7 +54,7 @@ def test_job_matches_sql(spark, small_dir, name):
     same_rows(rows, expected)
 
 
-@pytest.mark.parametrize("name", ["fill_missing", "bad_rate_by_branch", "application_intake", "apply_corrections",
+@pytest.mark.parametrize("name", ["fill_missing", "category_woe", "bad_rate_by_branch", "application_intake", "apply_corrections",
                                   "entropy", "biopsy_array_check", "vintage_bad_rate", "exam_outcome_by_clinic"])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     df = JOBS[name](spark, odd_dir)
