@@ -52,21 +52,31 @@ def _prepared(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def fit_biopsy_network(spark: SparkSession, base_dir: str) -> neural.Network:
+BATCHES, STARTS = 30_000, 64
+
+
+def train_biopsy_network(spark: SparkSession, base_dir: str) -> neural.Training:
     """30-20-1 sigmoid network, unscaled inputs, 30,000 batches of 100, rate 0.005, decay 0.001."""
 
     def fit():
         train = _prepared(spark, base_dir).where(F.col("split") == "train")
-        # Unscaled inputs saturate the hidden units of some starts, so the best of eight is kept.
-        starts = [(neural.init_network(N_FEATURES, 20, 1, "sigmoid", seed=seed), 0.005) for seed in range(10, 18)]
-        return neural.fit(train, "x", "y", F.col("sample_id"), starts, batches=30000)
+        # Unscaled inputs saturate the hidden units of most starts, so many are tried and few trained to the end.
+        starts = [(neural.init_network(N_FEATURES, 20, 1, "sigmoid", seed=seed), 0.005) for seed in range(10, 10 + STARTS)]
+        return neural.fit(train, "x", "y", F.col("sample_id"), starts, batches=BATCHES, rounds=BATCHES // 1000)
 
     return fitted.remember(spark, ("biopsy_network", base_dir), fit)
 
 
 def mlp_fit_binary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability of malignancy for every valid test sample."""
-    net = fit_biopsy_network(spark, base_dir)
+    net = train_biopsy_network(spark, base_dir).net
     test = _prepared(spark, base_dir).where(F.col("split") == "test")
     probs = neural.predict(test, "x", net, ["sample_id"])
     return probs.select("sample_id", F.element_at("probs", 1).alias("p"))
+
+
+def mlp_loss_trace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loss of the malignancy network on all its training samples before every thousandth batch."""
+    training = train_biopsy_network(spark, base_dir)
+    rows = [(i, training.n, loss) for i, loss in training.trace if i % 1000 == 0]
+    return spark.createDataFrame(rows, "iteration int, n bigint, loss double")

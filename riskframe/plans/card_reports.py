@@ -7,17 +7,19 @@ unless it says that it builds one of its own.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.hashing import portable_hash
+from riskframe.functions.hashing import hash_split, portable_hash
 from riskframe.functions.text import normalise_code
 from riskframe.functions.timeparts import utc_trunc
-from riskframe.operators import ensembles, metrics, scorecard
+from riskframe.operators import binning, ensembles, metrics, scorecard
 from riskframe.operators.card_builder import CardBuilder, CardParams, ScorecardEstimator, band_report
 from riskframe.operators.ordered import running_totals
+from riskframe.operators.selection import corr_filter
 from riskframe.plans import clinic, credit, files, lending
 from riskframe.sinks import output_folder, write_table
 from riskframe.sources import tables
@@ -279,3 +281,28 @@ def holdout_intervals(spark: SparkSession, base_dir: str, resamples: int = 200)
         low, high = np.quantile(drawn_ones[name], [0.025, 0.975]).tolist() if len(drawn_ones) else (None, None)
         out.append((name, float(whole[name].iloc[0]) if len(whole) else None, low, high, len(drawn_ones)))
     return spark.createDataFrame(out, "metric string, value double, low double, high double, n_resamples int")
+
+
+def derived_features(apps: DataFrame) -> dict[str, Column]:
+    """The ten attributes and the product, difference and quotient of every pair of them; -1 where one can't be computed."""
+    value = {f: F.col(f).cast("double") for f in CREDIT_FEATURES}
+    out = {f: F.coalesce(v, F.lit(-1.0)) for f, v in value.items()}
+    for a, b in combinations(CREDIT_FEATURES, 2):
+        made = {"*": value[a] * value[b], "-": value[a] - value[b], "/": F.try_divide(value[a], value[b])}
+        out |= {f"{a}{sign}{b}": F.coalesce(v, F.lit(-1.0)) for sign, v in made.items()}
+    return out
+
+
+def derived_feature_screen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which combinations of two attributes tell more about default than either part."""
+    apps = tables.applications(spark, base_dir).where(hash_split(credit.SPLIT_SALT, "app_id", credit.TEST_PERCENT) == "train")
+    made = derived_features(apps)
+    steps = CardBuilder(apps.select(F.col("serious_dlq_2y").alias(credit.LABEL), *[v.alias(f) for f, v in made.items()]), list(made), credit.LABEL)
+    # One row per feature.
+    iv = {r["variable"]: r["iv"] or 0.0 for r in binning.bin_iv(steps.final_bins).collect()}
+    order = sorted(steps.kept, key=lambda f: (-round(iv[f], 9), f))
+    selected = dict(corr_filter(order, steps.corr_pd, steps.params.max_corr))
+    steps.release()
+    parts = {f"{a}{sign}{b}": max(iv.get(a, 0.0), iv.get(b, 0.0)) for a, b in combinations(CREDIT_FEATURES, 2) for sign in "*-/"}
+    rows = [(f, iv[f], rank, iv[f] - parts[f] if f in parts else None, selected[f]) for rank, f in enumerate(order, start=1)]
+    return spark.createDataFrame(rows, "variable string, iv double, rank int, gain double, selected boolean")

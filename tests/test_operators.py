@@ -8,11 +8,13 @@ import random
 import struct
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from riskframe.functions.hashing import hash_split
 from riskframe.operators import binning, logistic, metrics, neural
 from riskframe.operators.ordered import order_statistics, running_totals, smallest_per_group
+from riskframe.operators.selection import corr_matrix
 from riskframe.sources import delimited, idx
 
 
@@ -193,3 +195,16 @@ def test_tsv_and_csv_parsers_on_odd_lines(spark):
     assert (out[4]["is_bad"], out[4]["n"], out[4]["x"]) == (False, None, None)
     # An exponent is part of a double.
     assert (out[7]["is_bad"], out[7]["n"], out[7]["x"]) == (False, 7, 1000.0)
+
+
+def test_wide_correlation_matrix(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(200, 300)) + 1e6
+    x[:, 1], x[:, 2] = 0.1, x[:, 3] * 2
+    x[rng.random(x.shape) < 0.02] = np.nan
+    df = pd.DataFrame(x, columns=[f"c{i}" for i in range(300)])
+    out = corr_matrix(spark.createDataFrame(df).repartition(3), list(df.columns))
+    found = out.toPandas().pivot(index="var_a", columns="var_b", values="corr").loc[df.columns, df.columns]
+    expected = df.corr()
+    expected.loc["c1"] = expected["c1"] = np.nan
+    assert np.allclose(found.to_numpy(dtype=float), expected.to_numpy(), atol=1e-7, equal_nan=True)
