@@ -1,8 +1,8 @@
 """Typed tables from raw text lines: clinic exports and application uploads.
 
-Each job parses every line, writes the good rows to a typed table and the
-bad lines (with file name and line number) to a quarantine table, and
-returns one row per line with ``is_bad``.
+Each job parses every line once and writes it below ``lines``, parted by
+``is_bad``. The text of bad lines goes to a quarantine table with file name and
+line number. The result has one row per line.
 """
 
 from __future__ import annotations
@@ -38,13 +38,12 @@ def raw_lines(spark: SparkSession, base_dir: str, suffix: str) -> DataFrame:
 
 
 def _route(parsed: DataFrame, raw: DataFrame, job: str, out_dir: str | None) -> DataFrame:
-    spark = parsed.sparkSession
-    folder = output_folder(spark, job, out_dir)
-    good = write_table(parsed.where(~F.col("is_bad")), f"{folder}/typed")
-    bad_keys = parsed.where(F.col("is_bad")).select("file_name", "line_no")
-    write_table(raw.join(bad_keys, ["file_name", "line_no"], "left_semi"), f"{folder}/quarantine")
-    nulls = parsed.where(F.col("is_bad"))
-    return good.unionByName(nulls)
+    """Write the parsed lines once, good and bad ones in folders of their own, and the raw text of the bad ones."""
+    folder = output_folder(parsed.sparkSession, job, out_dir)
+    parsed.write.mode("overwrite").partitionBy("is_bad").parquet(f"{folder}/lines")
+    lines = parsed.sparkSession.read.schema(parsed.schema).parquet(f"{folder}/lines")
+    write_table(raw.join(lines.where("is_bad").select("file_name", "line_no"), ["file_name", "line_no"], "left_semi"), f"{folder}/quarantine")
+    return lines.select(parsed.columns)
 
 
 def read_tsv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

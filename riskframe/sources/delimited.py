@@ -23,6 +23,20 @@ def strip_cr(line: str | Column) -> Column:
     return F.regexp_replace(c, r"\r\z", "")
 
 
+def _checked(lines: DataFrame, fits: Column, values: dict[str, Column], is_missing: dict[str, Column]) -> DataFrame:
+    """Typed columns and ``is_bad``; a line is bad unless it ``fits`` and every value is there or missing.
+
+    Values, verdict and result are separate steps, so that each is computed once.
+    """
+    keys = ["file_name", "line_no"]
+    typed = lines.select(*keys, fits.alias("_fits"), *[v.alias(n) for n, v in values.items()], *[m.alias(f"_missing_{n}") for n, m in is_missing.items()])
+    good = F.col("_fits")
+    for n in values:
+        good = good & (F.col(n).isNotNull() | F.col(f"_missing_{n}"))
+    judged = typed.select(*keys, (~F.coalesce(good, F.lit(False))).alias("is_bad"), *values)
+    return judged.select(*keys, "is_bad", *[F.when(~F.col("is_bad"), F.col(n)).alias(n) for n in values])
+
+
 def parse_tsv(lines: DataFrame, names: list[str], types: list[str], missing: str = "?") -> DataFrame:
     """Headerless tab-separated lines into typed columns.
 
@@ -31,21 +45,11 @@ def parse_tsv(lines: DataFrame, names: list[str], types: list[str], missing: str
     null). Every line gives one row; bad lines have is_bad true and nulls.
     """
     text = strip_cr("line")
-    fields = F.split(text, "\t", -1)
-
-    def ok_field(f: Column) -> Column:
-        return (f == F.lit(missing)) | f.rlike(DECIMAL)
-
-    good = (text != "") & (F.size(fields) == len(names)) & F.forall(fields, ok_field)
-    df = lines.select("file_name", "line_no", fields.alias("_f"), good.alias("_ok"))
-    values, ok = [], F.col("_ok")
-    for i, (n, t) in enumerate(zip(names, types)):
-        raw = F.get(F.col("_f"), i)
-        v = F.when(F.col("_ok") & (raw != F.lit(missing)), raw.try_cast("double").try_cast(t))
-        values.append((n, v))
-        # A number outside its type's range makes the line bad.
-        ok = ok & ((raw == F.lit(missing)) | v.isNotNull())
-    return df.select("file_name", "line_no", (~ok).alias("is_bad"), *[F.when(ok, v).alias(n) for n, v in values])
+    df = lines.select("file_name", "line_no", (text != "").alias("_full"), F.split(text, "\t", -1).alias("_f"))
+    raw = {n: F.get(F.col("_f"), i) for i, n in enumerate(names)}
+    # A number outside its type's range makes the line bad.
+    values = {n: F.when(f.rlike(DECIMAL), f.try_cast("double").try_cast(t)) for (n, f), t in zip(raw.items(), types, strict=True)}
+    return _checked(df, F.col("_full") & (F.size("_f") == len(names)), values, {n: f == F.lit(missing) for n, f in raw.items()})
 
 
 # Commas that are followed by an even number of double quotes lie outside quoted fields.
@@ -84,22 +88,12 @@ def parse_csv_with_header(
     )
     data = lines.where(F.col("line_no") > 1).join(headers, "file_name", "left")
     df = data.select("file_name", "line_no", "_header", csv_fields(strip_cr("line")).alias("_f"))
-    checks = [F.col("_header").isNotNull() & (F.size("_f") == F.size("_header"))]
-    cols = {}
+    fits = F.col("_header").isNotNull() & (F.size("_f") == F.size("_header"))
+    values, is_missing = {}, {}
     for name, typ in wanted.items():
         pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
         raw = F.trim(F.try_element_at(F.col("_f"), F.when(pos > 0, pos)))
-        is_missing = raw.isNull() | raw.isin(*missing)
-        pattern = INTEGER if typ == "int" else DECIMAL
-        value = F.when(raw.rlike(pattern), raw.try_cast("double").try_cast(typ))
-        checks.append((pos > 0) & (is_missing | value.isNotNull()))
-        cols[renames.get(name, name)] = F.when(~is_missing, value)
-    good = checks[0]
-    for c in checks[1:]:
-        good = good & c
-    return df.select(
-        "file_name",
-        "line_no",
-        (~good).alias("is_bad"),
-        *[F.when(good, v).alias(n) for n, v in cols.items()],
-    )
+        value = F.when(raw.rlike(INTEGER if typ == "int" else DECIMAL), raw.try_cast("double").try_cast(typ))
+        column = renames.get(name, name)
+        values[column], is_missing[column] = value, (pos > 0) & (raw.isNull() | raw.isin(*missing))
+    return _checked(df, fits, values, is_missing)
