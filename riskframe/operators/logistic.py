@@ -12,6 +12,7 @@ of them, which keeps stepwise selection at a few dozen jobs.
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -69,22 +70,23 @@ def weighted_patterns(df: DataFrame, features: list[str], label: str) -> DataFra
     return df.groupBy(*features, label).agg(F.count(F.lit(1)).cast("double").alias("_w"))
 
 
-# Pattern tables up to this many rows are solved on the driver after one
-# collect; larger ones run one distributed aggregation per Newton step.
-LOCAL_SOLVE_MAX_PATTERNS = 200_000
+# Pattern tables up to this many numbers (16 MB) are solved on the driver after one
+# collect, as binned features share few patterns and a step takes milliseconds
+# there; larger ones run one distributed aggregation per Newton step.
+LOCAL_SOLVE_MAX_NUMBERS = 2_000_000
 
 
 class PatternTable:
     """Weighted patterns, collected once when their size allows a local solve."""
 
     def __init__(self, patterns: DataFrame, features: list[str], label: str, weight: str = "_w",
-                 max_local: int = LOCAL_SOLVE_MAX_PATTERNS):
+                 max_local: int = LOCAL_SOLVE_MAX_NUMBERS):
         self.df = patterns
         self.label = label
         self.weight = weight
         self.local = None
         n = patterns.count()
-        if n <= max_local:
+        if n * (len(features) + 2) <= max_local:
             pdf = patterns.select(*features, label, weight).toPandas()
             self.local = {
                 "x": {f: pdf[f].to_numpy(dtype=float) for f in features},
@@ -94,8 +96,13 @@ class PatternTable:
 
     def fit_many(self, designs: list[list[str]]) -> list["LogitFit"]:
         if self.local is None:
-            return fit_many(self.df, designs, self.label, self.weight)
-        return [_fit_local(self.local, d) for d in designs]
+            fits = fit_many(self.df, designs, self.label, self.weight)
+        else:
+            fits = [_fit_local(self.local, d) for d in designs]
+        for f in fits:
+            if not f.converged:
+                warnings.warn(f"the regression on {f.features} didn't settle in {f.iterations} steps; its classes may be separable", stacklevel=2)
+        return fits
 
     def fit(self, features: list[str]) -> "LogitFit":
         return self.fit_many([list(features)])[0]
@@ -211,7 +218,7 @@ def fit_logit(patterns: DataFrame, features: list[str], label: str, weight: str
     return fit_many(patterns, [list(features)], label, weight)[0]
 
 
-def stepwise_select(patterns: PatternTable, pool: list[str], alpha: float = 0.05, max_steps: int = 100) -> list[str]:
+def stepwise_select(patterns: PatternTable, pool: list[str], alpha: float = 0.05) -> list[str]:
     """Forward-backward selection by Wald p-value.
 
     Each round fits every pool feature together with the current set and adds
@@ -222,9 +229,8 @@ def stepwise_select(patterns: PatternTable, pool: list[str], alpha: float = 0.05
     pool = list(pool)
     chosen: list[str] = []
     seen: set[frozenset] = set()
-    for _ in range(max_steps):
-        if not pool:
-            break
+    # There are finitely many sets, so this ends.
+    while pool:
         fits = patterns.fit_many([chosen + [c] for c in pool])
         # Rank candidates by the p-value of the added term; ties by |z|, then pool order.
         best = min(
