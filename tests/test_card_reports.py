@@ -17,6 +17,7 @@ from riskframe.sources import tables
 from riskframe.sources.tables import COLIC_FINDINGS
 
 DAY = dt.timedelta(days=1)
+COUNTED = ["age", "revolving_util", "dependents", "monthly_income"]
 
 
 def test_history_equals_a_nested_loop(spark):
@@ -137,3 +138,57 @@ def test_estimator_is_saved_and_scores_any_table(spark, small_dir, tmp_path):
     # Doubling the odds of a good outcome brings 50 points, up to the rounding of each feature's points.
     known = model.transform(exams).select("score", "probability").collect()
     assert max(abs(r.score - 500 - 50 * math.log2((1 - r.probability) / r.probability / 4)) for r in known) <= len(model.logit.features) / 2
+
+
+def stability(actual: dict, expected: dict) -> float:
+    """Population stability over the groups that the actual rows reach."""
+    total = sum(actual.values())
+    return sum((n / total - expected[k]) * math.log(n / total / expected[k]) for k, n in actual.items())
+
+
+def test_built_and_validated_card(spark, small_dir, scored):
+    m, _, _ = scored
+    train = m.probability(m.train).select("y", "p").toPandas()
+    found = {r.measure: r.value for r in credit.scorecard_build(spark, small_dir).collect()}
+    said, bad = train["p"] >= 0.5, train["y"] == 1
+    assert math.isclose(found["accuracy"], (said == bad).mean()) and math.isclose(found["recall"], (said & bad).sum() / bad.sum())
+    assert math.isclose(found["auc"], (train["p"].rank()[bad].sum() - bad.sum() * (bad.sum() + 1) / 2) / bad.sum() / (~bad).sum())
+
+    edges = [e for e in m.band_uppers if e is not None]
+    tested, trained = (m.woe_score(part).select("y", "score").toPandas() for part in (m.test, m.train))
+    share = {k: n / len(trained) for k, n in _counts(edges, trained["score"]).items()}
+    report = {r.band: r for r in credit.scorecard_validate(spark, small_dir).collect()}
+    counts = _counts(edges, tested["score"])
+    assert {k: r.num for k, r in report.items()} == counts
+    assert math.isclose(sum(r.psi for r in report.values()), stability(counts, share), abs_tol=1e-9)
+    assert sum(r.bad_num for r in report.values()) == tested["y"].sum()
+
+
+def _counts(edges: list[float], scores) -> dict[int, int]:
+    """Rows per score band, numbered from 1; an edge belongs to the band below it."""
+    band, n = np.unique(1 + np.searchsorted(edges, scores, "left"), return_counts=True)
+    return dict(zip(band.tolist(), n.tolist(), strict=True))
+
+
+def test_card_tables_come_back_unchanged(spark, small_dir, tmp_path):
+    found = credit.scorecard_save_load(spark, small_dir, str(tmp_path)).collect()
+    assert len(found) == 9 and all(r.unchanged and r.rows_written == r.rows_read > 0 for r in found)
+
+
+def test_monthly_monitoring(spark, small_dir, scored):
+    m, requests, _ = scored
+    when = tables.score_requests(spark, small_dir).select("request_id", "requested_at", *COUNTED).fillna(-1).toPandas()
+    month = when["requested_at"].dt.to_period("M").dt.to_timestamp()
+    for r in credit.request_scoring(spark, small_dir).collect():
+        here = requests["request_id"].isin(when["request_id"][month == r.month])
+        assert r.n == (requests["band"][here] == r.band).sum() and math.isclose(r.total_rate, r.n / here.sum())
+    start = m.start_bins_pd
+    drift = {(r.variable, r.month): r for r in credit.feature_psi_by_month(spark, small_dir).collect()}
+    for f in COUNTED:
+        bins = start[start["variable"] == f].sort_values("bin")
+        share = dict(enumerate(bins["total"] / bins["total"].sum()))
+        for at in month.unique():
+            place = np.searchsorted(bins["upper"].to_numpy()[:-1], when[f][month == at], "left")
+            n = dict(zip(*(x.tolist() for x in np.unique(place, return_counts=True)), strict=True))
+            found = drift[f, at.to_pydatetime()]
+            assert found.n == len(place) and math.isclose(found.psi, stability(n, share), abs_tol=1e-9)

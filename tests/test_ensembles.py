@@ -103,6 +103,7 @@ def test_trees_do_not_depend_on_passes_or_blocks(spark, exams, monkeypatch):
         return ensembles.grow(rows, ensembles.gini_growth(), np.array([4] * 9), lambda b, some: ensembles.bootstrap(b.key, some), np.array([3] * 9))
 
     one = forest()
+    monkeypatch.setattr(ensembles, "MERGED_HERE", 0)
     monkeypatch.setattr(ensembles, "CELLS", 500)
     monkeypatch.setattr(ensembles, "STEP", 50)
     two = forest()
@@ -151,3 +152,104 @@ def test_small_forests_are_the_start_of_large_ones(spark, small_dir):
     large, small = (model_search.BoostingSearch(rows, n, [2], [0.3], drawn=21) for n in ([3, 6], [3]))
     shares = [model_search.accuracies(rows, m.votes) for m in (large, small)]
     assert shares[0][0] == shares[1][0]
+
+
+def second_order(rows: list[dict], rounds: int) -> dict:
+    """Boosting by gradient and curvature, one row at a time; leaf values rounded."""
+    margin, out = {r["exam_id"]: 0.0 for r in rows}, {}
+
+    def sums(part: list[dict], p: dict) -> tuple[float, float]:
+        return sum(p[x["exam_id"]] - x["y"] for x in part), sum(p[x["exam_id"]] * (1 - p[x["exam_id"]]) for x in part)
+
+    def gain(g: float, h: float) -> float:
+        return g * g / (h + 1)
+
+    def grow(part: list[dict], node: int, m: int, p: dict) -> None:
+        whole, best = sums(part, p), None
+        if node < 4:
+            for i, f in enumerate(COLIC_FINDINGS):
+                for t in sorted({x[f] for x in part})[:-1]:
+                    left, right = (sums([x for x in part if (x[f] <= t) == side], p) for side in (True, False))
+                    more = gain(*left) + gain(*right) - gain(*whole)
+                    if more > 0:
+                        key = (-round(more, 9), i, t)
+                        best = key if best is None or key < best else best
+        value = -whole[0] / (whole[1] + 1)
+        out[m, node] = (None, None, len(part), round(value, 6)) if best is None else (COLIC_FINDINGS[best[1]], best[2], len(part), round(value, 6))
+        for k, side in enumerate((True, False)):
+            inside = [x for x in part if best and (x[COLIC_FINDINGS[best[1]]] <= best[2]) == side]
+            if best:
+                grow(inside, 2 * node + k, m, p)
+        if best is None:
+            for x in part:
+                margin[x["exam_id"]] += 0.3 * value
+
+    for m in range(rounds):
+        grow(rows, 1, m, {k: 1 / (1 + math.exp(-v)) for k, v in margin.items()})
+    return out
+
+
+def test_second_order_boosting_grows_the_same_trees(spark, exams):
+    folder, rows = exams
+    nodes = clinic.fit_second_order(clinic.training(spark, folder), n_trees=4)
+    found = {(x.tree_id, x.node_id): (None if x.is_leaf else COLIC_FINDINGS[x.fidx], x.threshold, x.n, round(x.prediction, 6)) for x in nodes}
+    assert found == second_order(train_rows(rows), 4)
+
+
+def test_purity_tree_uses_each_finding_once(spark, exams):
+    folder, rows = exams
+
+    def grow(part: list[dict], left: list[str], node: int, out: dict) -> dict:
+        ys = [r["outcome"] for r in part]
+        most = max(ys.count(c) for c in (1, 2, 3))
+        best = None
+        if len(part) > 5 and most / len(part) < 0.8:
+            for f in left:
+                for t in sorted({r[f] for r in part})[:-1]:
+                    sides = [[r["outcome"] for r in part if (r[f] <= t) == side] for side in (True, False)]
+                    impurity = sum(len(s) * (1 - sum((s.count(c) / len(s)) ** 2 for c in (1, 2, 3))) for s in sides) / len(part)
+                    key = (round(impurity, 9), COLIC_FINDINGS.index(f), t)
+                    best = key if best is None or key < best else best
+        if best is None:
+            out[node] = ("leaf", float(next(c for c in (1, 2, 3) if ys.count(c) == most)), len(part))
+            return out
+        f, t = COLIC_FINDINGS[best[1]], best[2]
+        out[node] = ("split", f, t, len(part))
+        for k, side in enumerate((True, False)):
+            grow([r for r in part if (r[f] <= t) == side], [x for x in left if x != f], 2 * node + k, out)
+        return out
+
+    found = {r.node_id: ("leaf", r.prediction, r.n) if r.is_leaf else ("split", r.feature, r.threshold, r.n) for r in clinic.cart_fit_purity(spark, folder).collect()}
+    assert found == _merge(grow(train_rows(rows), COLIC_FINDINGS, 1, {}))
+
+
+def test_rules_cover_the_test_exams(spark, exams):
+    folder, rows = exams
+    test = [r for r in rows if portable("colic", r["exam_id"]) % 100 < 30]
+    rules = clinic.tree_rules(spark, folder).collect()
+    classes = {r.exam_id: r.prediction for r in clinic.tree_predict(spark, folder).collect()}
+    assert sum(r.n for r in rules) == len(test) == len(classes)
+    for r in rules:
+        inside = [x for x in test if eval(r.rule or "True", {}, x)]
+        assert (r.n, r.n_1, r.n_2, r.n_3) == (len(inside), *(sum(x["outcome"] == k for x in inside) for k in (1, 2, 3)))
+        assert {classes[x["exam_id"]] for x in inside} <= {r.prediction}
+
+
+def test_staged_accuracy_follows_the_trees(spark, exams):
+    folder, rows = exams
+    trees: dict[int, dict] = {}
+    for r in clinic.gbdt_fit(spark, folder).collect():
+        trees.setdefault(r.tree_id, {})[r.node_id] = r
+    p = {r.exam_id: r.p for r in clinic.gbdt_predict(spark, folder).collect()}
+    right: dict[tuple, list] = {}
+    for x in rows:
+        margin, part = 0.0, "test" if portable("colic", x["exam_id"]) % 100 < 30 else "train"
+        for m in range(100):
+            node = trees[m][1]
+            while not node.is_leaf:
+                node = trees[m][2 * node.node_id + (x[node.feature] > node.threshold)]
+            margin += 0.1 * node.prediction
+            right.setdefault((m + 1, part), []).append((margin > 0) == x["y"])
+        assert part == "train" or math.isclose(p[x["exam_id"]], 1 / (1 + math.exp(-margin)), rel_tol=1e-9)
+    for r in clinic.gbdt_staged_accuracy(spark, folder).collect():
+        assert math.isclose(r.accuracy, np.mean(right[r.n_trees, r.split]))
