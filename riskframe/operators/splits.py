@@ -144,7 +144,8 @@ def _side_statistics(hist: DataFrame, grp: list[str], names: list[str], spread:
     cols = hist.select(*grp, "value", *names, *(["t_min", "t_max"] if spread else []))
     if not ranged:
         run = Window.partitionBy(*grp).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rest = Window.partitionBy(*grp).orderBy("value").rowsBetween(1, Window.unboundedFollowing)
+        # What follows a value is what precedes it backwards; a frame up to the last row would be read anew for each row.
+        rest = Window.partitionBy(*grp).orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)
         whole = Window.partitionBy(*grp)
         exprs = {}
         for s in names:
@@ -178,7 +179,7 @@ def _side_statistics(hist: DataFrame, grp: list[str], names: list[str], spread:
     offsets = per_range.select(*grp, "_range", *[v.alias(k) for k, v in offs.items()])
     joined = tagged.join(offsets, grp + ["_range"])
     run = Window.partitionBy(*grp, "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rest = Window.partitionBy(*grp, "_range").orderBy("value").rowsBetween(1, Window.unboundedFollowing)
+    rest = Window.partitionBy(*grp, "_range").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)
     exprs = {f"l_{s}": F.sum(s).over(run) + F.col(f"_o_{s}") for s in names}
     exprs["_is_last"] = F.col("value") == F.col("_gmax")
     if spread:
