@@ -56,12 +56,8 @@ def variable_profile(values: DataFrame) -> DataFrame:
     )
 
 
-def quantile_edges(values: DataFrame, variables: DataFrame, quantiles=DECILES) -> DataFrame:
-    """Per variable, the distinct largest observed values at or below each quantile.
-
-    ``variables`` names the variables to cut (column ``variable``).
-    """
-    counts = values.join(variables.select("variable"), "variable", "left_semi")
+def quantile_edges(counts: DataFrame, quantiles=DECILES) -> DataFrame:
+    """Per variable, the distinct largest observed values at or below each quantile."""
     stats = order_statistics(counts.select("variable", "value", "n"), ["variable"], "value", quantiles)
     snapped = F.when(F.col("interp") >= F.col("hi_value"), F.col("hi_value")).otherwise(F.col("lo_value"))
     return stats.groupBy("variable").agg(F.array_sort(F.collect_set(snapped)).alias("edges"))
@@ -70,19 +66,19 @@ def quantile_edges(values: DataFrame, variables: DataFrame, quantiles=DECILES) -
 def start_edges(values: DataFrame, max_distinct: int = MAX_DISTINCT_FOR_VALUE_BINS) -> DataFrame:
     """Per variable: sorted upper edges of the start bins and the binning kind.
 
-    One row per variable, so the table is bounded by the number of features.
+    One row per variable with about ten edges, so the table is made on the driver
+    and the steps that use it don't repeat the search.
     """
-    profile = variable_profile(values)
-    many = profile.where(F.col("n_distinct") > max_distinct)
-    few = profile.where(F.col("n_distinct") <= max_distinct)
-    q_edges = quantile_edges(values, many).withColumn("kind", F.lit("quantile"))
-    v_edges = (
-        values.join(few.select("variable"), "variable", "left_semi")
-        .groupBy("variable")
-        .agg(F.array_sort(F.collect_list("value")).alias("edges"))
-        .withColumn("kind", F.lit("distinct"))
-    )
-    return q_edges.unionByName(v_edges).join(profile, "variable")
+    profile = {r["variable"]: r for r in variable_profile(values).collect()}
+    few = [v for v, r in profile.items() if r["n_distinct"] <= max_distinct]
+    is_few, found = F.col("variable").isin(few), []
+    if few:
+        every = values.where(is_few).groupBy("variable").agg(F.array_sort(F.collect_list("value")).alias("edges"))
+        found += [(r, "distinct") for r in every.collect()]
+    if len(few) < len(profile):
+        found += [(r, "quantile") for r in quantile_edges(values.where(~is_few)).collect()]
+    rows = [(r["variable"], r["edges"], kind, profile[r["variable"]]["vmin"], profile[r["variable"]]["n_rows"]) for r, kind in found]
+    return values.sparkSession.createDataFrame(rows, "variable string, edges array<double>, kind string, vmin double, n_rows long")
 
 
 def assign_start_bins(values: DataFrame, edges: DataFrame) -> DataFrame:

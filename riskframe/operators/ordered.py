@@ -82,7 +82,12 @@ def order_statistics(
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     pos = F.transform(qs, lambda q: q * (F.col("tot_n") - 1))
     # A distinct value covers ranks [_before, cum_n); keep those that hold a wanted rank.
-    wanted = ranked.withColumn(
+    # Few do, so plain comparisons sort out the others before any array is built.
+    holds = F.lit(False)
+    for q in quantiles:
+        at = F.lit(float(q)) * (F.col("tot_n") - 1)
+        holds = holds | ((F.ceil(at) >= F.col("_before")) & (F.floor(at) < F.col("cum_n")))
+    wanted = ranked.where(holds).withColumn(
         "_hits",
         F.filter(
             F.arrays_zip(qs.alias("q"), pos.alias("pos")),

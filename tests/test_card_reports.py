@@ -192,3 +192,33 @@ def test_monthly_monitoring(spark, small_dir, scored):
             n = dict(zip(*(x.tolist() for x in np.unique(place, return_counts=True)), strict=True))
             found = drift[f, at.to_pydatetime()]
             assert found.n == len(place) and math.isclose(found.psi, stability(n, share), abs_tol=1e-9)
+
+
+def test_combined_attributes(spark, small_dir):
+    found = {r.variable: r for r in card_reports.derived_feature_screen(spark, small_dir).collect()}
+    plain = {r.variable: r.iv for r in credit.woe_screen(spark, small_dir).collect()}
+    own = {f for f in found if not any(sign in f for sign in "*-/")}
+    assert own == set(plain) and all(math.isclose(found[f].iv, plain[f]) and found[f].gain is None for f in own)
+    order = sorted(found.values(), key=lambda r: r.rank)
+    assert [r.rank for r in order] == list(range(1, len(order) + 1)) and order[0].selected
+    assert all(round(a.iv, 9) >= round(b.iv, 9) for a, b in zip(order, order[1:], strict=False))
+    for r in order:
+        parts = next((r.variable.split(sign) for sign in "*-/" if sign in r.variable), [])
+        if parts and all(p in plain for p in parts):
+            assert math.isclose(r.gain, r.iv - max(plain[p] for p in parts), abs_tol=1e-12)
+
+
+def test_upload_files(spark, small_dir, scored, tmp_path):
+    m, _, _ = scored
+    found = {r.file_name: r for r in card_reports.upload_validation(spark, small_dir, str(tmp_path)).collect()}
+    lines = spark.read.parquet(f"{tmp_path}/scored").toPandas()
+    edges = [e for e in m.band_uppers if e is not None]
+    trained = _counts(edges, m.train_scores.toPandas()["score"])
+    assert found
+    for name, r in found.items():
+        here = lines[lines["file_name"] == name]
+        assert r.n_lines == len(here) + r.n_rejected and math.isclose(r.mean_score, here["score"].mean())
+        bad, good = (here["score"][here["target"] == v].to_numpy() for v in (1, 0))
+        wins = (bad[:, None] < good[None, :]) + 0.5 * (bad[:, None] == good[None, :])
+        assert math.isclose(r.auc, wins.mean())
+        assert math.isclose(r.psi, stability(_counts(edges, here["score"]), {k: n / sum(trained.values()) for k, n in trained.items()}), abs_tol=1e-9)
