@@ -41,3 +41,20 @@ def test_folder_tables_and_files_added_between_runs(spark, tiny_dir):
     assert _rows(monitors.application_intake_stream(spark, base, out_dir=out)) == _rows(monitors.monthly_branch_counts(spark.read.parquet(table)))
     parts[3].coalesce(1).write.mode("append").parquet(table)
     assert _rows(monitors.application_intake_stream(spark, base, out_dir=out)) == _rows(monitors.monthly_branch_counts(apps))
+
+
+def test_a_micro_batch_takes_many_small_files_up_to_a_size(spark, tiny_dir):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = f"{base}/credit_applications.parquet"
+    spark.read.parquet(f"{tiny_dir}/credit_applications.parquet").repartition(6).write.parquet(table)
+
+    def batches(**limit):
+        rows = monitors.table_stream(spark, base, "credit_applications", **limit).dropDuplicates(["app_id"])
+        out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        writer = rows.writeStream.format("parquet").option("path", f"{out}/rows").option("checkpointLocation", f"{out}/checkpoint")
+        sizes = [p["numInputRows"] for p in monitors.run_to_end(spark, writer).recentProgress]
+        return len([n for n in sizes if n]), spark.read.parquet(f"{out}/rows").count()
+
+    distinct = spark.read.parquet(table).select("app_id").distinct().count()
+    assert batches() == (1, distinct)
+    assert batches(bytes_per_batch=1) == (6, distinct)
