@@ -1,8 +1,8 @@
 """Unpenalised logistic regression by Newton's method on Spark aggregates.
 
-Each Newton step is one aggregation that returns the gradient and the
-Fisher information (a (k+1) x (k+1) matrix) to the driver, which solves the
-small system. Inputs are first compressed to weighted patterns
+Each Newton step is one pass in which every task adds up the gradient and the
+Fisher information (a (k+1) x (k+1) matrix) of its rows by matrix products; the
+driver solves the small system. Inputs are first compressed to weighted patterns
 ``groupBy(features, label).count()``: binned WOE columns take few distinct
 values, so the pattern table is far smaller than the rows. Several designs
 (feature subsets) can be fitted together, one aggregation per step for all
@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import math
 import warnings
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,6 +131,44 @@ def _fit_local(data: dict, design: list[str], max_iter: int = 50, tol: float = 1
     return LogitFit(list(design), beta, se, converged=converged, iterations=it)
 
 
+#: Products of column pairs that a task holds at a time.
+PRODUCTS = 2_000_000
+
+
+def _newton_sums(patterns: DataFrame, designs: list[list[str]], betas: list[np.ndarray], label: str, weight: str) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Gradient and Fisher information of every design at its coefficients, from one pass over the patterns."""
+    columns = sorted({f for d in designs for f in d})
+    k, places = len(columns) + 1, [[0, *(columns.index(f) + 1 for f in d)] for d in designs]
+    wide = np.zeros((k, len(designs)))
+    for d, (place, beta) in enumerate(zip(places, betas, strict=True)):
+        wide[place, d] = beta
+    left, right = np.triu_indices(k)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((k + len(left), len(designs)))
+        for whole in batches:
+            step = max(1, PRODUCTS // len(left))
+            for start in range(0, whole.num_rows, step):
+                y, w, *x = (c.to_numpy(zero_copy_only=False) for c in whole.slice(start, step).columns)
+                x = np.array([np.ones_like(y), *x])
+                p = 1.0 / (1.0 + np.exp(-(x.T @ wide)))
+                sums[:k] += x @ (w[:, None] * (y[:, None] - p))
+                # Designs share the products of columns and differ in the weights only.
+                sums[k:] += (x[left] * x[right]) @ (w[:, None] * p * (1.0 - p))
+        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], "binary")], names=["sums"])
+
+    numbers = patterns.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate([label, weight, *columns])])
+    # One small matrix from each core.
+    tasks = numbers.coalesce(patterns.sparkSession.sparkContext.defaultParallelism).mapInArrow(summed, "sums binary").collect()
+    total = sum((np.frombuffer(r["sums"]).reshape(-1, len(designs)) for r in tasks), np.zeros((k + len(left), len(designs))))
+    out = []
+    for d, place in enumerate(places):
+        info = np.zeros((k, k))
+        info[left, right] = info[right, left] = total[k:, d]
+        out.append((total[place, d], info[np.ix_(place, place)]))
+    return out
+
+
 def fit_many(
     patterns: DataFrame,
     designs: list[list[str]],
@@ -143,38 +183,12 @@ def fit_many(
     info: dict[int, np.ndarray] = {}
     iters = [0] * len(designs)
     done = [False] * len(designs)
-    y = F.col(label).cast("double")
-    w = F.col(weight)
     for _ in range(max_iter):
         if not active:
             break
-        aggs = []
-        layout = {}
-        for d in active:
-            xs = [F.lit(1.0)] + [F.col(f).cast("double") for f in designs[d]]
-            z = F.lit(float(betas[d][0]))
-            for j, f in enumerate(designs[d]):
-                z = z + F.lit(float(betas[d][j + 1])) * F.col(f).cast("double")
-            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-            k = len(xs)
-            names = []
-            for a in range(k):
-                names.append(f"g_{d}_{a}")
-                aggs.append(F.sum(w * (y - p) * xs[a]).alias(names[-1]))
-            for a in range(k):
-                for b in range(a, k):
-                    names.append(f"h_{d}_{a}_{b}")
-                    aggs.append(F.sum(w * p * (F.lit(1.0) - p) * xs[a] * xs[b]).alias(names[-1]))
-            layout[d] = k
-        row = patterns.agg(*aggs).collect()[0].asDict()
         still = []
-        for d in active:
-            k = layout[d]
-            grad = np.array([row[f"g_{d}_{a}"] or 0.0 for a in range(k)])
-            hess = np.zeros((k, k))
-            for a in range(k):
-                for b in range(a, k):
-                    hess[a, b] = hess[b, a] = row[f"h_{d}_{a}_{b}"] or 0.0
+        sums = _newton_sums(patterns, [designs[d] for d in active], [betas[d] for d in active], label, weight)
+        for d, (grad, hess) in zip(active, sums, strict=True):
             step = np.linalg.lstsq(hess, grad, rcond=None)[0]
             betas[d] = betas[d] + step
             info[d] = hess
@@ -184,36 +198,17 @@ def fit_many(
             else:
                 still.append(d)
         active = still
+    if active:
+        # Standard errors from the Fisher information at the final estimate.
+        last = _newton_sums(patterns, [designs[d] for d in active], [betas[d] for d in active], label, weight)
+        info |= {d: hess for d, (_, hess) in zip(active, last, strict=True)}
     fits = []
     for d, design in enumerate(designs):
-        # Standard errors from the Fisher information at the final estimate.
-        hess = _information(patterns, design, betas[d], label, weight) if not done[d] else None
-        cov = np.linalg.pinv(hess if hess is not None else info[d])
-        se = np.sqrt(np.clip(np.diag(cov), 0, None))
+        se = np.sqrt(np.clip(np.diag(np.linalg.pinv(info[d])), 0, None))
         fits.append(LogitFit(list(design), betas[d], se, converged=done[d], iterations=iters[d]))
     return fits
 
 
-def _information(patterns: DataFrame, design: list[str], beta: np.ndarray, label: str, weight: str) -> np.ndarray:
-    xs = [F.lit(1.0)] + [F.col(f).cast("double") for f in design]
-    z = F.lit(float(beta[0]))
-    for j, f in enumerate(design):
-        z = z + F.lit(float(beta[j + 1])) * F.col(f).cast("double")
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-    k = len(xs)
-    aggs = [
-        F.sum(F.col(weight) * p * (F.lit(1.0) - p) * xs[a] * xs[b]).alias(f"h_{a}_{b}")
-        for a in range(k)
-        for b in range(a, k)
-    ]
-    row = patterns.agg(*aggs).collect()[0].asDict()
-    hess = np.zeros((k, k))
-    for a in range(k):
-        for b in range(a, k):
-            hess[a, b] = hess[b, a] = row[f"h_{a}_{b}"] or 0.0
-    return hess
-
-
 def fit_logit(patterns: DataFrame, features: list[str], label: str, weight: str = "_w") -> LogitFit:
     return fit_many(patterns, [list(features)], label, weight)[0]
 
@@ -222,7 +217,7 @@ def stepwise_select(patterns: PatternTable, pool: list[str], alpha: float = 0.05
     """Forward-backward selection by Wald p-value.
 
     Each round fits every pool feature together with the current set and adds
-    the one with the smallest p-value; the refitted model then returns every
+    the one with the smallest p-value; that model then returns every
     term with p > alpha to the pool (never the intercept). Stops when the
     pool is empty or a set recurs. Returns the set sorted by name.
     """
@@ -239,7 +234,7 @@ def stepwise_select(patterns: PatternTable, pool: list[str], alpha: float = 0.05
         )
         chosen = chosen + [pool[best]]
         pool = [c for i, c in enumerate(pool) if i != best]
-        refit = patterns.fit(chosen)
+        refit = fits[best]
         drop = [f for j, f in enumerate(chosen) if refit.p_values[j + 1] > alpha]
         chosen = [f for f in chosen if f not in drop]
         pool = pool + drop

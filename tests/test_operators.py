@@ -208,3 +208,20 @@ def test_wide_correlation_matrix(spark):
     expected = df.corr()
     expected.loc["c1"] = expected["c1"] = np.nan
     assert np.allclose(found.to_numpy(dtype=float), expected.to_numpy(), atol=1e-7, equal_nan=True)
+
+
+def test_regressions_on_many_columns_share_passes(spark):
+    rng, names = np.random.default_rng(3), [f"x{i}" for i in range(40)]
+    x = rng.normal(size=(2000, 40)).round(2)
+    y = (rng.random(2000) < 1 / (1 + np.exp(1 - x[:, 0] + x[:, 7]))).astype(int)
+    rows = spark.createDataFrame(pd.DataFrame(x, columns=names).assign(y=y, _w=1.0)).cache()
+    designs = [names[:n] for n in (1, 8, 20, 40)]
+    spread = logistic.PatternTable(rows, names, "y", max_local=0).fit_many(designs)
+    for found, wanted in zip(spread, logistic.PatternTable(rows, names, "y").fit_many(designs), strict=True):
+        np.testing.assert_allclose(found.coef, wanted.coef, atol=1e-8)
+        np.testing.assert_allclose(found.std_err, wanted.std_err, atol=1e-8)
+    # A column that joins was already fitted with the others, so no set is fitted alone.
+    table = logistic.PatternTable(rows, names[:9], "y")
+    table.fit = None
+    assert {"x0", "x7"} <= set(logistic.stepwise_select(table, names[:9], 0.01))
+    rows.unpersist()
