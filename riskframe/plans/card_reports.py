@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.hashing import hash_split, portable_hash
+from riskframe.functions.hashing import hash_split, portable_digest
 from riskframe.functions.text import normalise_code
 from riskframe.functions.timeparts import utc_trunc
 from riskframe.operators import binning, ensembles, metrics, scorecard
@@ -256,16 +256,28 @@ def challenger_models(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.createDataFrame(out, "model string, n bigint, auc double, ks double")
 
 
+def resampled(rows: DataFrame, key: str, resamples: int) -> DataFrame:
+    """Every row for each resample ``r`` with the number of times ``w`` that it counts; in resample -1 each counts once.
+
+    ``w`` is a Poisson number with mean 1 from the portable hash of the key.
+    """
+    numbered = rows.select("*", F.explode(F.sequence(F.lit(-1), F.lit(resamples - 1))).alias("r"))
+    # A column of its own, so that a row is hashed once for each resample and not for each comparison.
+    hashed = numbered.withColumn("h", portable_digest(F.concat(F.lit("boot"), F.col("r").cast("string")), key))
+    # Chances of at most 0, 1, 2, ... draws, as the first hashes beyond them.
+    chances = np.cumsum(1 / np.cumprod([1.0, *range(1, 16)])) / np.e
+    limits = [f"{x:08x}" for x in np.ceil(chances * 2.0**32).astype(int).tolist() if x < 1 << 32]
+    weight = F.when(F.col("r") < 0, 1).when(F.col("h").isNull(), None)
+    for drawn, limit in enumerate(limits):
+        weight = weight.when(F.col("h") < limit, drawn)
+    return hashed.select(*rows.columns, "r", weight.otherwise(len(limits)).alias("w"))
+
+
 def holdout_intervals(spark: SparkSession, base_dir: str, resamples: int = 200) -> DataFrame:
     """Test AUC and KS with 95% intervals from resamples in which each row counts a hashed Poisson number of times."""
     m = credit.modelling(spark, base_dir)
     rows = m.probability(m.test).select("app_id", credit.LABEL, "p")
-    u = portable_hash(F.concat(F.lit("boot"), F.col("r").cast("string")), "app_id") / F.lit(2.0**32)
-    # Chances of at most 0, 1, 2, ... draws; u is never above the last one.
-    weight = F.lit(0)
-    for limit in np.cumsum(1 / np.cumprod([1.0, *range(1, 16)])) / np.e:
-        weight = weight + (u >= F.lit(float(limit))).cast("int")
-    drawn = rows.select("*", F.explode(F.sequence(F.lit(-1), F.lit(resamples - 1))).alias("r")).withColumn("w", F.when(F.col("r") < 0, 1).otherwise(weight))
+    drawn = resampled(rows, "app_id", resamples)
     bad = F.col(credit.LABEL) == 1
     # Applications share few probabilities, so this shrinks the rows before they are shuffled.
     per_p = drawn.groupBy("r", "p").agg(F.sum(F.when(bad, F.col("w")).otherwise(0)).alias("bad"), F.sum(F.when(bad, 0).otherwise(F.col("w"))).alias("good"))

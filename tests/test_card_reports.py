@@ -116,6 +116,14 @@ def test_intervals_equal_weighted_counts(spark, small_dir, scored):
     assert np.allclose([auc.low, auc.high], np.quantile(aucs, [0.025, 0.975]))
 
 
+def test_a_resample_hashes_each_row_once(spark):
+    drawn = card_reports.resampled(spark.range(3000).withColumnRenamed("id", "k"), "k", 2)
+    plan = drawn._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("md5(") == 1
+    per_resample = {x.r: x.n for x in drawn.groupBy("r").agg(F.sum("w").alias("n")).collect()}
+    assert per_resample[-1] == 3000 and all(2700 < per_resample[r] < 3300 for r in (0, 1))
+
+
 def test_backtest_knows_only_the_past(spark, small_dir):
     apps = tables.applications(spark, small_dir).select("applied_at", "received_at").toPandas()
     found = card_reports.card_backtest(spark, small_dir).collect()
