@@ -171,11 +171,12 @@ def with_overlaps(found: DataFrame) -> DataFrame:
     )
 
 
-def fit_judge(candidates: DataFrame, rows: int, precision: float) -> tuple | None:
-    """Trees and threshold, from at most ``rows`` candidates drawn by hash; None without both kinds of example."""
+def fit_judge(candidates: DataFrame, precision: float) -> tuple | None:
+    """Trees from three quarters of the candidates and a threshold from the others; None without both kinds of example."""
+    # Trees draw rows by their place, so they get a fixed order.
     drawn = cut_lineage(
-        candidates.orderBy(F.xxhash64("place", "start", "kind"), "place", "start", "kind").limit(rows)
-        .select(*FEATURES, "label", "weight", (F.pmod(F.xxhash64("start", "place"), F.lit(4)) == 0).alias("held"))
+        candidates.select(*FEATURES, "label", "weight", "place", "start", "kind", (F.pmod(F.xxhash64("start", "place"), F.lit(4)) == 0).alias("held"))
+        .repartition("place", "start").sortWithinPartitions("place", "start", "kind").drop("place", "start", "kind")
     )
     parts = {(r["held"], r["label"]) for r in drawn.select("held", "label").distinct().collect()}
     if len(parts) < 4:
@@ -193,7 +194,7 @@ def fit_judge(candidates: DataFrame, rows: int, precision: float) -> tuple | Non
 
 
 def personal_data(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", fitted_on: int = 20_000, precision: float = 0.95
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", precision: float = 0.95
 ) -> DataFrame:
     """``(doc_id, base, added)`` per document: spans of the fixed formats, and those that the trees add.
 
@@ -205,7 +206,7 @@ def personal_data(
         with_overlaps(found).withColumn("label", (F.col("named") | F.col("fixed")).cast("double"))
         .withColumn("weight", F.greatest("label", "within", F.lit(UNKNOWN)))
     )
-    judge = fit_judge(candidates, fitted_on, precision)
+    judge = fit_judge(candidates, precision)
     if judge is None:
         return found.select("doc_id", "base", F.slice("base", 1, 0).alias("added"))
     assemble, trees, least = judge

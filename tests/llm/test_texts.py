@@ -160,6 +160,24 @@ def test_added_personal_data(spark):
     assert sum(bool(found[i].added) for i, _ in rows) <= 0.05 * len(rows)
 
 
+def test_every_candidate_teaches_the_trees(spark, monkeypatch):
+    seen = []
+
+    class Recorded(personal_data.GBTClassifier):
+        def fit(self, rows):
+            seen.append(rows.count())
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Recorded)
+    label = (F.col("id") % 2).cast("double")
+    candidates = spark.range(30_000).select(
+        F.col("id").alias("place"), F.lit(0).alias("start"), F.lit("number").alias("kind"), label.alias("label"), F.lit(1.0).alias("weight"),
+        *[label.alias(f) for f in personal_data.FEATURES],
+    )
+    assert personal_data.fit_judge(candidates, precision=0.95)[2] > 0.5
+    assert seen == [candidates.where(F.pmod(F.xxhash64("start", "place"), F.lit(4)) != 0).count()]
+
+
 def test_personal_data_of_very_long_texts(spark):
     texts = ["a" * 1_000_000, "b@" + "c" * 300_000, " 123456789" * 100_000, "+1 222 333 4444 " * 20_000]
     found = {r.doc_id: r for r in personal_data.personal_data(spark.createDataFrame([*enumerate(texts)], SHAPE)).collect()}
