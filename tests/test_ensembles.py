@@ -111,6 +111,18 @@ def test_trees_do_not_depend_on_passes_or_blocks(spark, exams, monkeypatch):
     assert (one.feature >= 0).sum() > 40
 
 
+def test_rows_lie_in_few_large_blocks(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        df = spark.range(5000).selectExpr("id", "cast(id % 7 AS double) AS x", "id % 2 AS y")
+        blocks = list(ensembles.Block.read(ensembles.CodedRows.of(df, ["x"], "id", "y").blocks.toArrow().to_batches()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(blocks) <= spark.sparkContext.defaultParallelism
+    assert {(int(k), int(c)) for b in blocks for k, c in zip(b.key, b.codes[0], strict=True)} == {(i, i % 7) for i in range(5000)}
+
+
 def test_wide_features_are_cut_at_quantiles(spark):
     df = spark.range(5000).selectExpr("id", "cast(id AS double) AS wide", "cast(id % 3 AS double) AS few", "cast(null AS double) AS none")
     wide, few, none = ensembles.learn_cuts(df, ["wide", "few", "none"], 50)
