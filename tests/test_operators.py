@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import math
 import random
+import re
 import struct
 
 import numpy as np
@@ -225,3 +226,16 @@ def test_regressions_on_many_columns_share_passes(spark):
     table.fit = None
     assert {"x0", "x7"} <= set(logistic.stepwise_select(table, names[:9], 0.01))
     rows.unpersist()
+
+
+def test_image_labels_are_not_broadcast(spark):
+    # Two made-up images of one by two pixels with their labels.
+    labels = gzip.compress(struct.pack(">II", idx.LABEL_MAGIC, 2) + bytes([7, 3]))
+    pixels = gzip.compress(struct.pack(">IIII", idx.IMAGE_MAGIC, 2, 1, 2) + bytes([1, 2, 3, 4]))
+    files = spark.createDataFrame(
+        [("a", "train", "labels", labels), ("a", "train", "images", pixels)], "shard string, split string, kind string, content binary"
+    )
+    images, _ = idx.labelled_images(idx.decode_shards(files))
+    found = images.collect()
+    assert sorted((r.position, r.label, r.image) for r in found) == [(0, 7, [[1, 2]]), (1, 3, [[3, 4]])]
+    assert re.search(r"SortMergeJoin \[shard#\d+, position#\d+L\]", images._jdf.queryExecution().executedPlan().toString())
